@@ -36,6 +36,136 @@ ZONE_SCHEMA = StructType([
 ])
 
 
+# SQL of the same results (DuckDB dialect) over views named like the input tables;
+# ``zone_lookup_rows`` is zone_lookup with its ``file_row_number`` (the stored order).
+_TOKENS = "('', 'N/A', 'n/a', 'NA', 'NULL', 'null', 'NaN', 'nan', 'None')"
+_RECORDS_SQL = f"""
+SELECT LocationID,
+  CASE WHEN Borough IN {_TOKENS} THEN NULL ELSE Borough END AS Borough,
+  CASE WHEN Zone IN {_TOKENS} THEN NULL ELSE Zone END AS Zone,
+  CASE WHEN service_zone IN {_TOKENS} THEN NULL ELSE service_zone END AS service_zone,
+  updated_at, file_row_number AS pos
+FROM zone_lookup_rows
+"""
+_NORM = ("coalesce(trim(regexp_replace(regexp_replace(lower({c}), '[^\\p{{L}}\\p{{N}}\\s]', '', 'g'),"
+         " '\\s+', ' ', 'g')), '')")
+_KEYED_SQL = f"""
+SELECT *, {_NORM.format(c='Zone')} || '|' || {_NORM.format(c='Borough')} AS match_key
+FROM ({_RECORDS_SQL})
+"""
+_CLUSTERED_SQL = f"""
+SELECT *, CASE WHEN match_key = '|' THEN 'lone:' || pos ELSE match_key END AS cluster
+FROM ({_KEYED_SQL})
+"""
+
+CLEANED_ZONE_MASTER_SQL = f"""
+SELECT LocationID, Borough, Zone, service_zone, updated_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY Zone, Borough ORDER BY pos) AS rn
+  FROM ({_RECORDS_SQL})) WHERE rn = 1
+"""
+
+ZONE_EXACT_DUPLICATES_SQL = f"""
+SELECT LocationID, Borough, Zone, service_zone, updated_at,
+       count(*) OVER (PARTITION BY Zone, Borough) AS occurrences
+FROM ({_RECORDS_SQL}) QUALIFY occurrences > 1
+"""
+
+BOROUGH_COUNTS_SQL = f"""
+SELECT Borough, count(*) AS count FROM ({_RECORDS_SQL}) WHERE Borough IS NOT NULL
+GROUP BY Borough
+"""
+
+MASTER_DIMENSIONS_SQL = f"""
+SELECT DISTINCT 'borough' AS dimension, Borough AS value FROM ({CLEANED_ZONE_MASTER_SQL})
+WHERE Borough IS NOT NULL
+UNION SELECT DISTINCT 'service_zone', service_zone FROM ({CLEANED_ZONE_MASTER_SQL})
+WHERE service_zone IS NOT NULL
+"""
+
+ZONE_COMPLETENESS_SQL = f"""
+SELECT LocationID, Borough, Zone, service_zone, updated_at,
+  100.0 * ((LocationID IS NOT NULL)::INT + (Borough IS NOT NULL)::INT + (Zone IS NOT NULL)::INT
+           + (service_zone IS NOT NULL)::INT) / 4 AS completeness_score
+FROM ({_RECORDS_SQL})
+"""
+
+ZONE_MATCH_CLUSTERS_SQL = f"""
+SELECT LocationID, Zone, Borough, match_key,
+  min(LocationID) OVER (PARTITION BY cluster) AS cluster_id,
+  count(*) OVER (PARTITION BY cluster) AS cluster_size
+FROM ({_CLUSTERED_SQL})
+"""
+
+GOLDEN_ZONES_SQL = f"""
+WITH c AS ({_CLUSTERED_SQL}),
+freq AS (SELECT cluster, service_zone, count(*) AS n FROM c WHERE service_zone IS NOT NULL
+         GROUP BY ALL),
+top AS (SELECT cluster, arg_min(service_zone, (-n, service_zone)) AS service_zone FROM freq
+        GROUP BY cluster)
+SELECT CASE WHEN min(c.match_key) = '|' THEN NULL ELSE min(c.match_key) END AS match_key,
+  count(*) AS source_count, min(LocationID) AS LocationID,
+  arg_min(Borough, (-length(Borough), pos)) FILTER (WHERE Borough IS NOT NULL) AS Borough,
+  arg_min(Zone, (-length(Zone), pos)) FILTER (WHERE Zone IS NOT NULL) AS Zone,
+  any_value(t.service_zone) AS service_zone
+FROM c LEFT JOIN top t USING (cluster) GROUP BY c.cluster
+"""
+
+ZONE_MERGE_REPORT_SQL = f"""
+SELECT sum(source_count)::BIGINT AS source_records, count(*) AS golden_records,
+  (sum(source_count) - count(*))::BIGINT AS duplicates_merged,
+  count(*) FILTER (WHERE source_count > 1) AS merged_clusters,
+  coalesce(sum(source_count) FILTER (WHERE source_count > 1), 0)::BIGINT AS records_in_merged
+FROM ({GOLDEN_ZONES_SQL})
+"""
+
+ZONE_DUPLICATE_PAIRS_SQL = f"""
+WITH k AS (SELECT DISTINCT match_key, LocationID FROM ({_KEYED_SQL})
+           WHERE match_key <> '|' AND LocationID IS NOT NULL)
+SELECT a.LocationID AS left_id, b.LocationID AS right_id, a.match_key
+FROM k a JOIN k b ON a.match_key = b.match_key AND a.LocationID < b.LocationID
+"""
+
+ZONE_ID_CROSSWALK_SQL = f"""
+WITH c AS ({_CLUSTERED_SQL}),
+g AS (SELECT cluster, min(LocationID) AS golden_id FROM c GROUP BY cluster)
+SELECT c.LocationID AS source_id, min(g.golden_id) AS golden_id
+FROM c JOIN g USING (cluster) WHERE c.LocationID IS NOT NULL GROUP BY c.LocationID
+"""
+
+ZONE_GOLDEN_POSITIONAL_SQL = f"""
+SELECT CASE WHEN min(match_key) = '|' THEN NULL ELSE min(match_key) END AS match_key,
+  max(LocationID) AS LocationID, arg_min_null(Borough, pos) AS Borough,
+  arg_min_null(Zone, pos) AS Zone,
+  arg_max_null(service_zone, pos) AS service_zone
+FROM ({_CLUSTERED_SQL}) GROUP BY cluster
+"""
+
+ZONE_GOLDEN_MOST_RECENT_SQL = f"""
+SELECT CASE WHEN min(match_key) = '|' THEN NULL ELSE min(match_key) END AS match_key,
+  min(LocationID) AS LocationID,
+  arg_max(Borough, (updated_at IS NOT NULL, coalesce(updated_at, TIMESTAMP '1900-01-01'), pos))
+    FILTER (WHERE Borough IS NOT NULL) AS Borough,
+  arg_max(Zone, (updated_at IS NOT NULL, coalesce(updated_at, TIMESTAMP '1900-01-01'), pos))
+    FILTER (WHERE Zone IS NOT NULL) AS Zone,
+  arg_max(service_zone, (updated_at IS NOT NULL, coalesce(updated_at, TIMESTAMP '1900-01-01'),
+    pos)) FILTER (WHERE service_zone IS NOT NULL) AS service_zone
+FROM ({_CLUSTERED_SQL}) GROUP BY cluster
+"""
+
+ZONE_MASTER_UPSERT_SQL = """
+SELECT LocationID, Borough, Zone, service_zone, updated_at FROM zone_lookup_rows
+QUALIFY row_number() OVER (PARTITION BY LocationID
+  ORDER BY updated_at IS NULL, updated_at DESC, file_row_number DESC) = 1
+"""
+
+PUBLISHED_MASTER_COUNTS_SQL = f"""
+SELECT 'boroughs' AS table_name, count(DISTINCT Borough) AS row_count
+FROM ({CLEANED_ZONE_MASTER_SQL})
+UNION ALL SELECT 'service_zones', count(DISTINCT service_zone) FROM ({CLEANED_ZONE_MASTER_SQL})
+UNION ALL SELECT 'zones', count(*) FROM ({CLEANED_ZONE_MASTER_SQL})
+"""
+
+
 def _position():
     return F.struct(F.col(SOURCE_FILE), F.col(SOURCE_ROW))
 
