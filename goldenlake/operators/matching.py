@@ -134,12 +134,16 @@ def _rational(threshold: float) -> tuple[int, int]:
     return frac.numerator, frac.denominator
 
 
-def _bigram_tokens(name: Column) -> Column:
-    """Padded bigrams of ``name``, each tagged with its occurrence number, so a multiset
-    of bigrams becomes a set whose overlaps count repeats correctly."""
+def _bigrams(name: Column) -> Column:
+    """Padded bigrams of ``name`` in order (a name of n characters has n + 1)."""
     padded = F.concat(F.lit(_PAD_START), name, F.lit(_PAD_END))
-    grams = F.transform(F.sequence(F.lit(1), F.length(padded) - 1),
-                        lambda i: F.substring(padded, i, 2))
+    return F.transform(F.sequence(F.lit(1), F.length(padded) - 1),
+                       lambda i: F.substring(padded, i, 2))
+
+
+def _occurrence_tokens(grams: Column) -> Column:
+    """Each bigram tagged with its occurrence number, so a multiset of bigrams becomes a set
+    whose overlaps count repeats correctly. ``grams`` must be a column reference."""
     return F.transform(
         grams,
         lambda g, i: F.concat(g, F.lit("#"),
@@ -147,6 +151,11 @@ def _bigram_tokens(name: Column) -> Column:
                               .cast("string")))
 
 
+def _pair_partitions(df: DataFrame) -> int:
+    """Partitions for pair-expanding joins: a few per core of the cluster."""
+    return max(8, 4 * df.sparkSession.sparkContext.defaultParallelism)
+
+
 def fuzzy_candidates(names: DataFrame, threshold: float) -> DataFrame:
     """Pairs (left, right) of names that *may* reach ``threshold``, left earlier by ``ord``.
 
@@ -165,7 +174,8 @@ def fuzzy_candidates(names: DataFrame, threshold: float) -> DataFrame:
         raise ValueError("blocking is lossless only for thresholds in [0.75, 1]")
     num, den = _rational(threshold)
     span = 2 * den - num
-    base = names.select("name", "ord", F.length("name").alias("len"))
+    base = (names.repartition(_pair_partitions(names))
+            .select("name", "ord", F.length("name").alias("len")))
     la = F.col("len")
     lo = F.expr(f"greatest(1, ({num} * len + {span - 1}) div {span})")
     hi = F.expr(f"({span} * len) div {num}")
@@ -174,27 +184,45 @@ def fuzzy_candidates(names: DataFrame, threshold: float) -> DataFrame:
         lambda acc, lb: F.least(
             acc, F.greatest(la, lb) + 1
             - 2 * F.floor(F.lit(den - num) * (la + lb) / F.lit(den)).cast("int")))
-    tokens = base.select("name", "ord", "len",
-                         (la + 2 - c_low).alias("_prefix"),
-                         F.explode(_bigram_tokens(F.col("name"))).alias("token"))
+    tokens = (base.select("name", "ord", "len", (la + 2 - c_low).alias("_prefix"),
+                          _bigrams(F.col("name")).alias("_g"))
+              .select("name", "ord", "len", "_prefix",
+                      F.explode(_occurrence_tokens(F.col("_g"))).alias("token")))
     rarity = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("_freq"))
     ranked = (tokens.join(rarity, "token")
               .groupBy("name", "ord", "len", "_prefix")
               .agg(F.sort_array(F.collect_list(F.struct("_freq", "token"))).alias("_t")))
     prefix = ranked.select("name", "ord", "len",
-                           F.explode(F.slice("_t", 1, F.col("_prefix"))).alias("_e")) \
-        .select("name", "ord", "len", F.col("_e.token").alias("token"))
+                           F.posexplode(F.slice("_t", 1, F.col("_prefix"))).alias("_pos", "_e")) \
+        .select("name", "ord", "len", "_pos", F.col("_e.token").alias("token"))
+    # The name list is small, so adaptive execution would pack it into one partition and the
+    # pair expansion below would run in a single task. Spread it over the cluster first.
+    # Both sides of the pair join read the prefix table: compute it once (checkpointed, so
+    # a lost executor re-reads it instead of recomputing the tokenisation).
+    ensure_checkpoint_dir(names.sparkSession)
+    prefix = prefix.repartition(_pair_partitions(names), "token").checkpoint()
     a = prefix.select(F.col("token"), F.col("name").alias("left"), F.col("ord").alias("_lo"),
-                      F.col("len").alias("_ll"))
+                      F.col("len").alias("_ll"), F.col("_pos").alias("_lp"))
     b = prefix.select(F.col("token").alias("_tk"), F.col("name").alias("right"),
-                      F.col("ord").alias("_ro"), F.col("len").alias("_rl"))
+                      F.col("ord").alias("_ro"), F.col("len").alias("_rl"),
+                      F.col("_pos").alias("_rp"))
     total = F.col("_ll") + F.col("_rl")
+    required = (F.greatest("_ll", "_rl") + 1
+                - 2 * F.floor(F.lit(den - num) * total / F.lit(den)))
+    # Positional filter: a name has len + 1 tokens; sharing a token at prefix positions p and
+    # q leaves at most 1 + min(tokens after p, tokens after q) shared tokens. The first
+    # shared token of a true match always passes, so no match is lost.
+    reachable = 1 + F.least(F.col("_ll") - F.col("_lp"), F.col("_rl") - F.col("_rp"))
     pairs = a.join(b, (F.col("token") == F.col("_tk")) & (F.col("_lo") < F.col("_ro"))
-                   & (F.lit(2 * den) * F.least("_ll", "_rl") >= F.lit(num) * total), "inner")
-    return (pairs.select("left", "right", "_ll", "_rl").distinct()
-            .where(F.levenshtein("left", "right")
-                   <= F.floor(F.lit(den - num) * (F.col("_ll") + F.col("_rl")) / F.lit(den)))
-            .select("left", "right"))
+                   & (F.lit(2 * den) * F.least("_ll", "_rl") >= F.lit(num) * total)
+                   & (reachable >= required), "inner")
+    distinct_pairs = pairs.groupBy("left", "right", "_ll", "_rl").agg(
+        F.count(F.lit(1)).alias("_shared"))
+    # Edit distance is the costly check: run it once per distinct pair. Referring to the
+    # aggregate keeps Catalyst from pushing it into the join, where it would run per match.
+    within = F.when(F.col("_shared") > 0, F.levenshtein("left", "right") <= F.floor(
+        F.lit(den - num) * (F.col("_ll") + F.col("_rl")) / F.lit(den)))
+    return distinct_pairs.where(within).select("left", "right")
 
 
 def fuzzy_matches(names: DataFrame, threshold: float = 0.85, digits: int = 3) -> DataFrame:
@@ -209,8 +237,8 @@ def fuzzy_matches(names: DataFrame, threshold: float = 0.85, digits: int = 3) ->
 
 
 def fuzzy_matches_lsh(names: DataFrame, threshold: float = 0.85, digits: int = 3,
-                      max_jaccard_distance: float = 0.7, hash_tables: int = 10,
-                      seed: int = 7) -> DataFrame:
+                      max_jaccard_distance: float = 0.8, hash_tables: int = 24,
+                      rows_per_band: int = 2, seed: int = 7) -> DataFrame:
     """Approximate ``fuzzy_matches``: candidates come from MinHash locality-sensitive
     hashing on each name's set of padded bigrams (Spark ML), then every candidate is
     verified with the exact score. A pair can be missed if its bigram sets hash apart, but
@@ -225,12 +253,17 @@ def fuzzy_matches_lsh(names: DataFrame, threshold: float = 0.85, digits: int = 3
         lambda i: F.substring(padded, i, 2))).alias("grams"))
     vectors = HashingTF(inputCol="grams", outputCol="features", numFeatures=1 << 18,
                         binary=True).transform(grams)
-    model = MinHashLSH(inputCol="features", outputCol="hashes", numHashTables=hash_tables,
-                       seed=seed).fit(vectors)
-    # One row per (name, hash table, min-hash value); names colliding in any table pair up.
+    model = MinHashLSH(inputCol="features", outputCol="hashes",
+                       numHashTables=hash_tables * rows_per_band, seed=seed).fit(vectors)
+    # Bands of ``rows_per_band`` min-hashes: names collide in a band only if all its hashes
+    # agree, which keeps buckets small when names share many bigrams; any of the
+    # ``hash_tables`` bands colliding makes a candidate.
+    flat = F.transform("hashes", lambda v: vector_to_array(v)[0])
+    bands = F.transform(F.sequence(F.lit(0), F.lit(hash_tables - 1)),
+                        lambda b: F.slice(flat, b * rows_per_band + 1, rows_per_band))
     signatures = model.transform(vectors).select(
-        "name", "ord", "grams",
-        F.posexplode(F.transform("hashes", lambda v: vector_to_array(v)[0])).alias("_t", "_h"))
+        "name", "ord", "grams", F.posexplode(bands).alias("_t", "_h")) \
+        .repartition(_pair_partitions(names), "_t", "_h")
     a = signatures.select(F.col("name").alias("left"), F.col("ord").alias("_lo"),
                           F.col("grams").alias("_lg"), "_t", "_h")
     b = signatures.select(F.col("name").alias("right"), F.col("ord").alias("_ro"),
