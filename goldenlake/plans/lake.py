@@ -12,16 +12,23 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from goldenlake.operators.golden import ZONE_RULES, crosswalk, lineage_log, merge_report
 from goldenlake.operators.quality import integrity_counts, used_keys
 from goldenlake.plans import trips as T
-from goldenlake.plans.zones import golden_zones
+from goldenlake.plans.zones import (GOLDEN_ZONES_SQL, ZONE_ID_CROSSWALK_SQL,
+                                    golden_zones)
 from goldenlake.session import new_run_dir
 from goldenlake.sources import csv as csv_io
 from goldenlake.sources import lake
 from goldenlake.sources.tables import read_table
 
+GOLDEN_CSV_SCHEMA = StructType([
+    StructField("match_key", StringType()), StructField("source_count", LongType()),
+    StructField("LocationID", LongType()), StructField("Borough", StringType()),
+    StructField("Zone", StringType()), StructField("service_zone", StringType())])
+
 BRONZE_TRIPS = "bronze/yellow_tripdata"
 BRONZE_ZONES = "bronze/taxi_zones"
 # Default commit times of the three trip versions written by the jobs below.
@@ -197,9 +204,26 @@ def zone_master_refresh(spark: SparkSession, tables_dir: str,
     walk = spark.read.parquet(f"{root}/crosswalk")
     T.rekeyed_trips(read_table(spark, tables_dir, "trips"), walk) \
         .write.mode("overwrite").parquet(f"{root}/trips_rekeyed")
-    master = spark.read.parquet(f"{root}/crosswalk").select(
-        F.col("golden_id").alias("LocationID"))
+    master = csv_io.read_csv(spark, f"{root}/golden/golden_zones.csv", GOLDEN_CSV_SCHEMA,
+                             tokens=None).select("LocationID")
     rekeyed = spark.read.parquet(f"{root}/trips_rekeyed")
     used = used_keys(rekeyed, T.ZONE_KEYS, "location_id")
     return integrity_counts(used, master.select(F.col("LocationID").alias("location_id")),
                             "location_id")
+
+
+# SQL of zone_master_refresh's integrity row (DuckDB dialect; see goldenlake.plans.zones).
+ZONE_MASTER_REFRESH_SQL = f"""
+WITH walk AS ({ZONE_ID_CROSSWALK_SQL}),
+rekeyed AS (
+  SELECT coalesce(p.golden_id, t.PULocationID) AS pu, coalesce(d.golden_id, t.DOLocationID) AS du
+  FROM trips t LEFT JOIN walk p ON p.source_id = t.PULocationID
+  LEFT JOIN walk d ON d.source_id = t.DOLocationID),
+used AS (SELECT DISTINCT id FROM (SELECT pu AS id FROM rekeyed UNION ALL SELECT du FROM rekeyed)
+         WHERE id IS NOT NULL),
+master AS (SELECT DISTINCT LocationID FROM ({GOLDEN_ZONES_SQL}) WHERE LocationID IS NOT NULL)
+SELECT (SELECT count(*) FROM used) AS used_ids, (SELECT count(*) FROM master) AS master_ids,
+  (SELECT count(*) FROM used WHERE id NOT IN (SELECT LocationID FROM master)) AS orphan_ids,
+  (SELECT count(*) FROM master WHERE LocationID NOT IN (SELECT id FROM used)) AS unused_ids,
+  (SELECT count(*) FROM used WHERE id NOT IN (SELECT LocationID FROM master)) = 0 AS passed
+"""

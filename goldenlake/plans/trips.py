@@ -13,7 +13,8 @@ from goldenlake.operators import approx as X
 from goldenlake.operators import golden as G
 from goldenlake.operators import quality as Q
 from goldenlake.operators.profiling import observed_codes, profile_tables
-from goldenlake.plans.zones import cleaned_zones, golden_zones, zone_records
+from goldenlake.plans.zones import (GOLDEN_ZONES_SQL, ZONE_ID_CROSSWALK_SQL, cleaned_zones,
+                                    golden_zones, zone_records)
 from goldenlake.sources.tables import read_table
 
 TRIP_COLUMNS = (
@@ -394,3 +395,65 @@ def top_pickup_zones_approx(spark: SparkSession, tables_dir: str, k: int = 20) -
     """The k busiest pickup zones with their trip counts."""
     return X.heavy_hitters(_trips(spark, tables_dir), "PULocationID", k, "location_id",
                            "est_trips")
+
+
+_TRIP_COLS = ", ".join(TRIP_COLUMNS)
+_REKEYED_SELECT = ", ".join(
+    "coalesce(p.golden_id, t.PULocationID) AS PULocationID" if c == "PULocationID" else
+    "coalesce(d.golden_id, t.DOLocationID) AS DOLocationID" if c == "DOLocationID" else f"t.{c}"
+    for c in TRIP_COLUMNS)
+
+REKEYED_TRIPS_SQL = f"""
+WITH walk AS ({ZONE_ID_CROSSWALK_SQL})
+SELECT {_REKEYED_SELECT} FROM trips t
+LEFT JOIN walk p ON p.source_id = t.PULocationID LEFT JOIN walk d ON d.source_id = t.DOLocationID
+"""
+
+_REKEYED_FLAGS_SQL = f"""
+WITH r AS ({REKEYED_TRIPS_SQL}),
+g AS (SELECT DISTINCT LocationID FROM ({GOLDEN_ZONES_SQL}))
+SELECT r.*,
+  coalesce(r.VendorID IN (SELECT code FROM trip_codes WHERE code_type = 'vendor'), false) AS v,
+  coalesce(r.PULocationID IN (SELECT LocationID FROM g), false) AS pz,
+  coalesce(r.DOLocationID IN (SELECT LocationID FROM g), false) AS dz,
+  r.tpep_pickup_datetime IS NOT NULL AS pt,
+  coalesce(r.tpep_dropoff_datetime > r.tpep_pickup_datetime, false) AS tord,
+  coalesce(r.fare_amount >= 0, false) AS f
+FROM r
+"""
+
+CLEANED_TRIPS_SQL = f"""
+SELECT {_TRIP_COLS} FROM ({_REKEYED_FLAGS_SQL}) WHERE v AND pz AND dz AND pt AND tord AND f
+"""
+
+REJECTED_TRIPS_SQL = f"""
+SELECT {_TRIP_COLS}, list_filter([CASE WHEN NOT v THEN 'vendor' END,
+  CASE WHEN NOT pz THEN 'pickup_zone' END, CASE WHEN NOT dz THEN 'dropoff_zone' END,
+  CASE WHEN NOT pt THEN 'pickup_time' END, CASE WHEN NOT tord THEN 'time_order' END,
+  CASE WHEN NOT f THEN 'fare' END], lambda x: x IS NOT NULL) AS failed_rules
+FROM ({_REKEYED_FLAGS_SQL}) WHERE NOT (v AND pz AND dz AND pt AND tord AND f)
+"""
+
+STANDARDIZED_ZONES_SQL = f"""
+SELECT LocationID AS location_id, Zone AS zone_name, Borough AS borough, service_zone,
+  100.0 * ((LocationID IS NOT NULL)::INT + (Borough IS NOT NULL)::INT + (Zone IS NOT NULL)::INT
+           + (service_zone IS NOT NULL)::INT) / 4 AS completeness_score
+FROM ({GOLDEN_ZONES_SQL})
+"""
+
+DAILY_METRICS_SQL = f"""
+SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date, count(*) AS trip_count,
+  sum(fare_amount) AS total_fare, sum(fare_amount) / count(*) AS avg_fare
+FROM ({CLEANED_TRIPS_SQL}) GROUP BY 1
+"""
+
+ZONE_ANALYTICS_SQL = f"""
+WITH c AS ({CLEANED_TRIPS_SQL}),
+z AS (SELECT DISTINCT location_id FROM ({STANDARDIZED_ZONES_SQL}) WHERE location_id IS NOT NULL)
+SELECT z.location_id,
+  (SELECT count(*) FROM c WHERE c.PULocationID = z.location_id) AS pickups,
+  (SELECT count(*) FROM c WHERE c.DOLocationID = z.location_id) AS dropoffs,
+  coalesce((SELECT sum(fare_amount) FROM c WHERE c.PULocationID = z.location_id), 0.0)
+    AS pickup_fare
+FROM z
+"""

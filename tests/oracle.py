@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import math
 from collections import Counter
 
 import duckdb
@@ -46,13 +47,32 @@ def rows_of_df(df):
     return df.columns, [tuple(canonical(v) for v in r) for r in df.collect()]
 
 
+def _coarse(value):
+    if isinstance(value, float):
+        return float(f"{value:.6g}")
+    if isinstance(value, tuple):
+        return tuple(_coarse(v) for v in value)
+    return value
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_same_rows(df, con, sql: str) -> None:
+    """Same column names and the same bag of rows; floats equal up to summation order."""
     got_names, got = rows_of_df(df)
     want_names, want = rows_of_sql(con, sql)
     assert [n.lower() for n in got_names] == [n.lower() for n in want_names]
+    assert len(got) == len(want), f"{len(got)} rows vs {len(want)} expected"
     got_c, want_c = Counter(got), Counter(want)
-    missing = want_c - got_c
-    extra = got_c - want_c
-    assert not missing and not extra, (
-        f"{len(got)} rows vs {len(want)} expected; missing {list(missing.items())[:5]}; "
-        f"extra {list(extra.items())[:5]}")
+    if got_c == want_c:
+        return
+    got_s = sorted(got, key=lambda r: repr(_coarse(r)))
+    want_s = sorted(want, key=lambda r: repr(_coarse(r)))
+    bad = [(g, w) for g, w in zip(got_s, want_s) if not _close(g, w)]
+    assert not bad, f"first differences (got, expected): {bad[:5]}"

@@ -2,7 +2,7 @@
 
 import pytest
 
-from goldenlake.plans import glucose, trips, zones
+from goldenlake.plans import glucose, lake, trips, zones
 from tests.oracle import assert_same_rows, connect
 
 CASES = [
@@ -42,6 +42,13 @@ CASES = [
     (zones.zone_golden_most_recent, zones.ZONE_GOLDEN_MOST_RECENT_SQL),
     (zones.zone_master_upsert, zones.ZONE_MASTER_UPSERT_SQL),
     (zones.publish_master_tables, zones.PUBLISHED_MASTER_COUNTS_SQL),
+    (lake.zone_master_refresh, lake.ZONE_MASTER_REFRESH_SQL),
+    (trips.trips_rekeyed, trips.REKEYED_TRIPS_SQL),
+    (trips.trips_cleaned, trips.CLEANED_TRIPS_SQL),
+    (trips.trips_rejected, trips.REJECTED_TRIPS_SQL),
+    (trips.zones_standardized, trips.STANDARDIZED_ZONES_SQL),
+    (trips.daily_metrics, trips.DAILY_METRICS_SQL),
+    (trips.zone_analytics, trips.ZONE_ANALYTICS_SQL),
 ]
 
 
