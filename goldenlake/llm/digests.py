@@ -21,9 +21,9 @@ from goldenlake.llm.arrays import bounded, mixed
 from goldenlake.session import stored
 from goldenlake.sources.tables import read_table
 
-FEATURE_BYTES = 32
-SURROUNDINGS = 32
-POPULAR = 12
+FEATURE_BYTES = 16
+SURROUNDINGS = 16
+POPULAR = 8
 LEVELS = 1000
 FILTER_BITS = 2048
 FILTER_FEATURES = 128
