@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here relies on; callers may override any of them.
 DEFAULT_CONF = {
@@ -52,3 +52,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` write under the shared folder."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/rdd-checkpoints")
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as a Parquet table under the shared folder and read it back.
+
+    Cuts the lineage at files that outlive any executor. Unlike a checkpoint, the table's
+    true size is known when the next join is planned, so a small one is broadcast and a
+    large one is not."""
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
