@@ -19,7 +19,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     labels = read_table(spark, tables_dir, "labels").where(~quality.held_out())
     scores = quality.quality_scores(docs, quality.fit_quality(docs, labels))
     rejected = scores.where(F.col("score") < quality.KEEP).select("doc_id")
-    return docs.join(stored(rejected, "rejected"), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(stored(rejected, "rejected").hint("merge"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
     """The document with the smallest id of each group of near-duplicates."""
     classes = near_duplicates.near_duplicate_classes(docs)
     copies = stored(classes.where(F.col("doc_id") != F.col("class_id")).select("doc_id"), "dropped")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

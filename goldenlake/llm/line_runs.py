@@ -119,7 +119,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     runs = repeated_runs(docs.where(F.col("doc").isNotNull()).select("doc", "text"), min_words)
     removed = stored(runs.groupBy("doc", "version").agg(
         F.sort_array(F.collect_list(F.struct("first_line", "last_line"))).alias("removed")),
-        "removed-runs")
+        "removed-runs").hint("merge")  # as many as documents: never broadcast
     out = docs.withColumn("version", F.xxhash64("text")).join(removed, ["doc", "version"], "left")
     kept = F.array_join(F.filter(
         F.split("text", "\n"),

@@ -176,7 +176,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     shared = (bands.groupBy("band").agg(F.min("doc").alias("least"), F.max("doc").alias("most"))
               .where(F.col("least") < F.col("most")).select("band", "least"))
     entries = stored(bands.join(shared, "band"), "buckets")
-    texts = stored(usable.join(entries.select(F.col("doc").alias("id")).distinct(), "id",
+    texts = stored(usable.join(entries.select(F.col("doc").alias("id")).distinct().hint("merge"), "id",
                                "left_semi"), "candidate-texts")
 
     nearest = entries.groupBy(F.col("doc").alias("a")).agg(F.min("least").alias("b")) \

@@ -248,7 +248,7 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     replaced by its kind, as ``[email]``; of overlapping spans the first counts. Rows without
     such spans, and null texts, stay as they are."""
     found = stored(personal_spans(docs.select("doc_id", "text")).where(F.size("spans") > 0)
-                   .select(F.col("doc_id").alias("found_id"), "spans"), "personal-spans")
+                   .select(F.col("doc_id").alias("found_id"), "spans"), "personal-spans").hint("merge")
     row = F.struct(*docs.columns).alias("row")
     both = docs.select(row, "doc_id").join(found, F.col("doc_id") == F.col("found_id"), "left")
     text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(
