@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,12 +25,14 @@ def ntz_literal(value: str | dt.date | dt.datetime) -> Column:
 
 
 def seconds_since_epoch(col: Column | str) -> Column:
-    """Whole seconds since 1970-01-01 00:00:00 of a TIMESTAMP_NTZ, independent of any zone."""
+    """Seconds since 1970-01-01 00:00:00 of a TIMESTAMP_NTZ to the microsecond, independent of
+    any zone, as an exact decimal."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.timestamp_diff("SECOND", F.lit(_EPOCH).cast("timestamp_ntz"), c)
+    since = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), c)
+    return since.cast("decimal(20,0)") / F.lit(1_000_000)
 
 
-def to_seconds(value: int | float | dt.timedelta) -> int:
-    if isinstance(value, dt.timedelta):
-        return int(value.total_seconds())
-    return int(value)
+def to_seconds(value: int | float | dt.timedelta) -> Decimal:
+    """A period in seconds, exact to the microsecond."""
+    seconds = value.total_seconds() if isinstance(value, dt.timedelta) else value
+    return round(Decimal(str(seconds)), 6)

@@ -8,6 +8,7 @@ and joins to dimensions happen after aggregation, when the data is one row per k
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -91,7 +92,7 @@ def top_k_by(rows: DataFrame, order: Sequence[Column], k: int,
 
 
 def events_window_stats(events: DataFrame, readings: DataFrame, key: str, event_time: str,
-                        reading_time: str, value: str, window_seconds: int) -> DataFrame:
+                        reading_time: str, value: str, window_seconds: Decimal | int) -> DataFrame:
     """For each event row: readings of the same key with non-null value in
     ``[event_time, event_time + window)``, their count, maximum and mean.
 
@@ -101,8 +102,8 @@ def events_window_stats(events: DataFrame, readings: DataFrame, key: str, event_
     however skewed the keys are. Statistics are computed once per distinct (key, time)
     and joined back to every event row, repeats included.
     """
-    width = F.lit(window_seconds)
-    span = F.make_dt_interval(secs=F.lit(window_seconds))
+    width = F.lit(window_seconds).cast("decimal(18,6)")
+    span = F.make_dt_interval(secs=width)
     probes = (events.where(F.col(key).isNotNull() & F.col(event_time).isNotNull())
               .select(key, event_time).distinct()
               .withColumn("_b0", F.floor(seconds_since_epoch(event_time) / width))

@@ -91,38 +91,6 @@ def duplicate_id_pairs(keyed: DataFrame, id_col: str) -> DataFrame:
             .select("left_id", "right_id", MATCH_KEY))
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
-    """Connected components of a bipartite graph given as (``node``, ``hub``) edges.
-
-    ``node`` values are comparable ids; ``hub`` values are link points such as a shared
-    key. Returns (node, component) where component is the smallest node reachable. Min-label
-    propagation alternates hub labels (min over their nodes) and node labels (min over their
-    hubs) until nothing changes. Each round is two aggregations over the edges; labels are
-    checkpointed every round so the plan stays short and a lost executor recomputes one
-    round, not the whole history. Hubs never emit pairs, so a hub linking many nodes costs
-    one row per edge.
-    """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = edges.select("node", "hub").distinct().checkpoint()
-    labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_iterations):
-        hub_labels = (edges.join(labels, "node").groupBy("hub")
-                      .agg(F.min("label").alias("hub_label")))
-        candidate = (edges.join(hub_labels, "hub").groupBy("node")
-                     .agg(F.min("hub_label").alias("new_label")))
-        updated = (labels.join(candidate, "node", "left")
-                   .select("node", F.least("label", F.coalesce("new_label", "label"))
-                           .alias("label"), (F.col("new_label") < F.col("label"))
-                           .alias("_changed"))
-                   .checkpoint())
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not converge in {max_iterations} rounds")
-
-
 # --- fuzzy matching -------------------------------------------------------------------
 
 _PAD_START = "\u0001"

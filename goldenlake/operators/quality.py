@@ -9,6 +9,7 @@ time by adaptive execution) and a shuffle join otherwise.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -103,9 +104,10 @@ def rekey(facts: DataFrame, columns: Sequence[str], mapping: DataFrame, source:
     return out.select(*facts.columns)
 
 
-def expire_rows(df: DataFrame, ts: str, as_of: str, retention_seconds: int) -> DataFrame:
+def expire_rows(df: DataFrame, ts: str, as_of: str, retention_seconds: Decimal | int) -> DataFrame:
     """Keep rows whose ``ts`` is at or after ``as_of - retention`` or is null."""
-    cutoff = ntz_literal(as_of) - F.make_dt_interval(secs=F.lit(retention_seconds))
+    cutoff = ntz_literal(as_of) - F.make_dt_interval(
+        secs=F.lit(retention_seconds).cast("decimal(18,6)"))
     return df.where(F.col(ts).isNull() | (F.col(ts) >= cutoff))
 
 

@@ -197,3 +197,21 @@ def glucose_median_approx(spark: SparkSession, tables_dir: str,
     """Approximate median glucose per patient (an actual reading value)."""
     return approx_quantiles(_readings(spark, tables_dir), "patientid", VALUE, [0.5],
                             ["median_glucose"], accuracy)
+
+
+def glucose_time_in_range(spark: SparkSession, tables_dir: str, low: int = 70,
+                          high: int = 180) -> DataFrame:
+    """Shares of each patient's readings per day within, below and above the range from ``low``
+    to ``high`` mg/dL (both within), over deduplicated readings. Null on days without values."""
+    value = F.col(VALUE)
+    counts = cgm_readings_dedup(spark, tables_dir).groupBy(
+        "patientid", F.to_date("timeof").alias("reading_date")).agg(
+            F.count(value).alias("readings"),
+            F.count_if(value.between(low, high)).alias("within"),
+            F.count_if(value < low).alias("below"), F.count_if(value > high).alias("above"))
+
+    def share(part: str):
+        return F.when(F.col("readings") > 0, F.col(part) / F.col("readings"))
+
+    return counts.select("patientid", "reading_date", "readings", share("within").alias("in_range"),
+                         share("below").alias("below_range"), share("above").alias("above_range"))

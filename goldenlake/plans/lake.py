@@ -12,23 +12,17 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from goldenlake.operators.golden import ZONE_RULES, crosswalk, lineage_log, merge_report
 from goldenlake.operators.quality import integrity_counts, used_keys
 from goldenlake.plans import trips as T
 from goldenlake.plans.zones import (GOLDEN_ZONES_SQL, ZONE_ID_CROSSWALK_SQL,
                                     golden_zones)
-from goldenlake.session import new_run_dir
+from goldenlake.session import new_run_dir, stored
 from goldenlake.sources import csv as csv_io
 from goldenlake.sources import lake
 from goldenlake.sources.tables import read_table
 
-GOLDEN_CSV_SCHEMA = StructType([
-    StructField("match_key", StringType()), StructField("source_count", LongType()),
-    StructField("LocationID", LongType()), StructField("Borough", StringType()),
-    StructField("Zone", StringType()), StructField("service_zone", StringType())])
-
 BRONZE_TRIPS = "bronze/yellow_tripdata"
 BRONZE_ZONES = "bronze/taxi_zones"
 # Default commit times of the three trip versions written by the jobs below.
@@ -41,15 +35,24 @@ def _root(spark: SparkSession, lake_root: str | None) -> str:
 
 def ingest_bronze(spark: SparkSession, tables_dir: str, lake_root: str,
                   snapshot_ts: str = VERSION_TIMES[0]) -> DataFrame:
-    """Land trips and zone_lookup as version 0 of bronze tables (refusing to overwrite an
-    existing table), read them back and reconcile row and column counts."""
-    rows = []
+    """Land trips and zone_lookup as version 0 of bronze tables, read them back and reconcile
+    row and column counts. If either table exists, nothing is written; both are committed only
+    after all rows are, so a landing that was stopped can be repeated."""
+    for target in (BRONZE_TRIPS, BRONZE_ZONES):
+        if lake.current_version(spark, f"{lake_root}/{target}") is not None:
+            raise lake.TableExistsError(f"table {lake_root}/{target} already exists")
+    staged = []
     for table_name, source, target in (("yellow_tripdata", "trips", BRONZE_TRIPS),
                                        ("taxi_zones", "zone_lookup", BRONZE_ZONES)):
         df = read_table(spark, tables_dir, source, with_position=True)
         source_columns = len(df.columns) - 2
         path = f"{lake_root}/{target}"
-        version = lake.write_version(df, path, snapshot_ts, create=True)
+        version, commit = lake.stage_version(df, path, snapshot_ts, create=True)
+        staged.append((table_name, path, version, commit, source_columns))
+    for _, _, _, commit, _ in staged:
+        commit()
+    rows = []
+    for table_name, path, version, _, source_columns in staged:
         written = lake.history(spark, path).where(F.col("version") == version) \
             .select("row_count").first()[0]
         back = lake.read_version(spark, path, version)
@@ -114,64 +117,59 @@ def trips_mark_first_processed(spark: SparkSession, tables_dir: str,
     return lake.read_version(spark, path, 2)
 
 
+def existing_trips(spark: SparkSession, tables_dir: str, lake_root: str | None,
+                   times: tuple[str, str, str]) -> str:
+    """The path of the versioned trip table under ``lake_root``. Only where there is none yet,
+    it is built first, with ``times`` as its versions' times."""
+    root = _root(spark, lake_root)
+    path = f"{root}/{BRONZE_TRIPS}"
+    if lake.current_version(spark, path) is None:
+        build_trip_versions(spark, tables_dir, root, times)
+    return path
+
+
 def trips_snapshot_history(spark: SparkSession, tables_dir: str, n: int = 3,
-                           lake_root: str | None = None) -> DataFrame:
-    path = build_trip_versions(spark, tables_dir, _root(spark, lake_root))
+                           lake_root: str | None = None,
+                           times: tuple[str, str, str] = VERSION_TIMES) -> DataFrame:
+    path = existing_trips(spark, tables_dir, lake_root, times)
     return lake.history(spark, path, n).select(
         "version", "snapshot_ts", F.col("operation"), "row_count")
 
 
 def trips_snapshot_describe(spark: SparkSession, tables_dir: str,
                             lake_root: str | None = None) -> DataFrame:
-    return lake.describe(spark, build_trip_versions(spark, tables_dir, _root(spark, lake_root)))
+    return lake.describe(spark, existing_trips(spark, tables_dir, lake_root, VERSION_TIMES))
 
 
 def trips_snapshot_latest(spark: SparkSession, tables_dir: str,
                           lake_root: str | None = None) -> DataFrame:
-    return lake.read_latest(spark, build_trip_versions(spark, tables_dir,
-                                                       _root(spark, lake_root)))
+    return lake.read_latest(spark, existing_trips(spark, tables_dir, lake_root, VERSION_TIMES))
 
 
 def trips_as_of_version(spark: SparkSession, tables_dir: str, v: int = 1,
                         lake_root: str | None = None) -> DataFrame:
-    path = build_trip_versions(spark, tables_dir, _root(spark, lake_root))
+    path = existing_trips(spark, tables_dir, lake_root, VERSION_TIMES)
     return lake.read_version(spark, path, v)
 
 
 def trips_as_of_time(spark: SparkSession, tables_dir: str,
                      t: str | dt.datetime = "2024-03-02 12:00:00",
-                     lake_root: str | None = None) -> DataFrame:
-    path = build_trip_versions(spark, tables_dir, _root(spark, lake_root))
+                     lake_root: str | None = None,
+                     times: tuple[str, str, str] = VERSION_TIMES) -> DataFrame:
+    path = existing_trips(spark, tables_dir, lake_root, times)
     return lake.read_as_of(spark, path, t)
 
 
 def refresh_lake(spark: SparkSession, tables_dir: str, lake_root: str) -> DataFrame:
     """Rebuild silver, gold and master tables from the raw inputs, each fully replaced.
 
-    The silver trips are written first and the gold tables are computed from the written
-    table, so the long cleaning plan runs once and a lost executor re-reads files instead of
-    recomputing it. Returns each table's path and row count as read back."""
-    def write(df: DataFrame, rel: str) -> None:
-        df.write.mode("overwrite").parquet(f"{lake_root}/{rel}")
-
-    walk_keyed, golden = golden_zones(spark, tables_dir)
-    write(T.standardized_zones(golden), "silver/zones_standardized")
-    zones = spark.read.parquet(f"{lake_root}/silver/zones_standardized")
-    golden_ids = zones.select(F.col("location_id").alias("LocationID"))
-    walk = crosswalk(walk_keyed, golden, "LocationID")
-    trips = read_table(spark, tables_dir, "trips")
-    codes = read_table(spark, tables_dir, "trip_codes")
-    flagged = T.flag_trips(T.rekeyed_trips(trips, walk),
-                           codes.where(F.col("code_type") == "vendor").select("code"),
-                           golden_ids, golden_ids, "LocationID")
-    clean, _ = T.split_clean_rejected(flagged)
-    write(clean, "silver/trips_cleaned")
-    clean = spark.read.parquet(f"{lake_root}/silver/trips_cleaned")
-    write(T.daily_metrics_from(clean), "gold/daily_metrics")
-    write(T.zone_analytics_from(clean, zones), "gold/zone_analytics")
-    code_rows = T.master_codes_from(trips, codes)
-    write(code_rows.where(F.col("code_type") == "vendor"), "master/vendors")
-    write(code_rows.where(F.col("code_type") == "payment_type"), "master/payment_types")
+    Each table is written by its own job, and later ones read what is written, so the long
+    cleaning plan runs once. Returns each table's path and row count as read back."""
+    T.zones_standardized(spark, tables_dir, lake_root)
+    T.trips_cleaned(spark, tables_dir, lake_root)
+    T.write_daily_metrics(spark, lake_root)
+    T.write_zone_analytics(spark, lake_root)
+    T.master_code_tables(spark, tables_dir, lake_root)
     out = None
     for rel in ("silver/trips_cleaned", "silver/zones_standardized", "gold/daily_metrics",
                 "gold/zone_analytics", "master/vendors", "master/payment_types"):
@@ -196,19 +194,19 @@ def zone_master_refresh(spark: SparkSession, tables_dir: str,
     keyed, golden = golden_zones(spark, tables_dir)
     golden_out = golden.select(F.col("golden_key").alias("match_key"), "source_count",
                                "LocationID", "Borough", "Zone", "service_zone")
-    csv_io.write_csv(golden_out, f"{root}/golden/golden_zones.csv")
-    lineage_log(keyed, golden, ZONE_RULES).write.mode("overwrite").json(f"{root}/lineage")
+    golden_out = stored(golden_out, "golden-zones")
+    csv_io.write_csv(golden_out, f"{root}/golden/golden_zones.csv", single_file=False)
+    lineage_log(keyed, golden, ZONE_RULES).write.mode("overwrite").json(
+        f"{root}/lineage", ignoreNullFields=False)
     merge_report(golden).write.mode("overwrite").parquet(f"{root}/merge_report")
     walk = crosswalk(keyed, golden, "LocationID")
     walk.write.mode("overwrite").parquet(f"{root}/crosswalk")
     walk = spark.read.parquet(f"{root}/crosswalk")
     T.rekeyed_trips(read_table(spark, tables_dir, "trips"), walk) \
         .write.mode("overwrite").parquet(f"{root}/trips_rekeyed")
-    master = csv_io.read_csv(spark, f"{root}/golden/golden_zones.csv", GOLDEN_CSV_SCHEMA,
-                             tokens=None).select("LocationID")
     rekeyed = spark.read.parquet(f"{root}/trips_rekeyed")
     used = used_keys(rekeyed, T.ZONE_KEYS, "location_id")
-    return integrity_counts(used, master.select(F.col("LocationID").alias("location_id")),
+    return integrity_counts(used, golden_out.select(F.col("LocationID").alias("location_id")),
                             "location_id")
 
 

@@ -15,6 +15,7 @@ from goldenlake.operators import quality as Q
 from goldenlake.operators.profiling import observed_codes, profile_tables
 from goldenlake.plans.zones import (GOLDEN_ZONES_SQL, ZONE_ID_CROSSWALK_SQL, cleaned_zones,
                                     golden_zones, zone_records)
+from goldenlake.session import new_run_dir, stored
 from goldenlake.sources.tables import read_table
 
 TRIP_COLUMNS = (
@@ -199,8 +200,7 @@ def _vendor_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def flag_trips(trips: DataFrame, vendor_codes: DataFrame, pickup_ids: DataFrame,
                dropoff_ids: DataFrame, key: str) -> DataFrame:
     """Add the six rule flags to every trip row; undecidable rules are false."""
-    # The code list is a fixed reference table of a handful of rows: broadcast it.
-    out = Q.flag_membership(trips, "VendorID", F.broadcast(vendor_codes), "code", "vendor_ok")
+    out = Q.flag_membership(trips, "VendorID", vendor_codes, "code", "vendor_ok")
     out = Q.flag_membership(out, "PULocationID", pickup_ids, key, "pickup_zone_ok")
     out = Q.flag_membership(out, "DOLocationID", dropoff_ids, key, "dropoff_zone_ok")
     pickup, dropoff = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
@@ -225,8 +225,22 @@ def trip_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _crosswalk(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(ids that change, golden zones), both as written tables: their true sizes are known when
+    the joins with the trips are planned, so small ones are broadcast and trips stay put."""
     keyed, golden = golden_zones(spark, tables_dir)
-    return G.crosswalk(keyed, golden, "LocationID"), golden
+    golden = stored(golden, "golden-zones")
+    walk = G.crosswalk(keyed, golden, "LocationID")
+    return stored(walk.where(F.col("source_id") != F.col("golden_id")), "zone-crosswalk"), golden
+
+
+def _write(df: DataFrame, lake_root: str, table: str) -> DataFrame:
+    """Replace a lake table as a whole and read it back."""
+    df.write.mode("overwrite").parquet(f"{lake_root}/{table}")
+    return df.sparkSession.read.parquet(f"{lake_root}/{table}")
+
+
+def _lake(spark: SparkSession, lake_root: str | None) -> str:
+    return (lake_root or new_run_dir(spark, "lake")).rstrip("/")
 
 
 def rekeyed_trips(trips: DataFrame, crosswalk: DataFrame) -> DataFrame:
@@ -243,7 +257,7 @@ def trips_rekeyed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def flagged_rekeyed_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Re-keyed trips with the rule flags; zone rules check golden ids."""
     walk, golden = _crosswalk(spark, tables_dir)
-    golden_ids = golden.select("LocationID")
+    golden_ids = stored(golden.select("LocationID").distinct(), "golden-ids")
     return flag_trips(rekeyed_trips(_trips(spark, tables_dir), walk),
                       _vendor_codes(spark, tables_dir), golden_ids, golden_ids, "LocationID")
 
@@ -258,9 +272,14 @@ def split_clean_rejected(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, rejected
 
 
-def trips_cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver trips: re-keyed to golden zones and passing every rule."""
-    return split_clean_rejected(flagged_rekeyed_trips(spark, tables_dir))[0]
+def trips_cleaned(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Silver trips: re-keyed to golden zones and passing every rule. Writes them, and the rest
+    with the rules that each row failed, to ``silver/`` of the lake."""
+    root = _lake(spark, lake_root)
+    clean, rejected = split_clean_rejected(stored(
+        flagged_rekeyed_trips(spark, tables_dir), "flagged-trips"))
+    _write(rejected, root, "silver/trips_rejected")
+    return _write(clean, root, "silver/trips_cleaned")
 
 
 def trips_rejected(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -268,6 +287,16 @@ def trips_rejected(spark: SparkSession, tables_dir: str) -> DataFrame:
     return split_clean_rejected(flagged_rekeyed_trips(spark, tables_dir))[1]
 
 
+def trips_dedup_silver(spark: SparkSession, tables_dir: str,
+                       lake_root: str | None = None) -> DataFrame:
+    """Silver trips with equal rows collapsed to one and counted in ``copies``, so that gold
+    figures can be given with and without repeated submissions. Written to the lake."""
+    root = _lake(spark, lake_root)
+    distinct = trips_cleaned(spark, tables_dir, root).groupBy(*TRIP_COLUMNS).agg(
+        F.count(F.lit(1)).alias("copies"))
+    return _write(distinct, root, "silver/trips_distinct")
+
+
 def standardized_zones(golden: DataFrame) -> DataFrame:
     return golden.select(
         F.col("LocationID").alias("location_id"), F.col("Zone").alias("zone_name"),
@@ -276,10 +305,12 @@ def standardized_zones(golden: DataFrame) -> DataFrame:
         .alias("completeness_score"))
 
 
-def zones_standardized(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver zones: golden records under database column names with completeness."""
+def zones_standardized(spark: SparkSession, tables_dir: str,
+                       lake_root: str | None = None) -> DataFrame:
+    """Silver zones: golden records under database column names with completeness, written to
+    the lake."""
     _, golden = golden_zones(spark, tables_dir)
-    return standardized_zones(golden)
+    return _write(standardized_zones(golden), _lake(spark, lake_root), "silver/zones_standardized")
 
 
 def daily_metrics_from(clean: DataFrame) -> DataFrame:
@@ -288,9 +319,18 @@ def daily_metrics_from(clean: DataFrame) -> DataFrame:
         .withColumn("avg_fare", F.col("total_fare") / F.col("trip_count"))
 
 
-def daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gold: trips, total and average fare per pickup date of the silver trips."""
-    return daily_metrics_from(trips_cleaned(spark, tables_dir))
+def write_daily_metrics(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Replace the lake's daily metrics by those of its silver trips."""
+    clean = spark.read.parquet(f"{lake_root}/silver/trips_cleaned")
+    return _write(daily_metrics_from(clean), lake_root, "gold/daily_metrics")
+
+
+def daily_metrics(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Gold: trips, total and average fare per pickup date of the silver trips, written to the
+    lake with the silver trips themselves."""
+    root = _lake(spark, lake_root)
+    trips_cleaned(spark, tables_dir, root)
+    return write_daily_metrics(spark, root)
 
 
 def zone_analytics_from(clean: DataFrame, zones: DataFrame) -> DataFrame:
@@ -312,10 +352,20 @@ def zone_analytics_from(clean: DataFrame, zones: DataFrame) -> DataFrame:
         F.coalesce("pickup_fare", F.lit(0.0)).alias("pickup_fare"))
 
 
-def zone_analytics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gold: pickups, drop-offs and pickup fares per golden zone, zeros for unused zones."""
-    return zone_analytics_from(trips_cleaned(spark, tables_dir),
-                               zones_standardized(spark, tables_dir))
+def write_zone_analytics(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Replace the lake's zone analytics by those of its silver trips and zones."""
+    clean, zones = (spark.read.parquet(f"{lake_root}/silver/{table}")
+                    for table in ("trips_cleaned", "zones_standardized"))
+    return _write(zone_analytics_from(clean, zones), lake_root, "gold/zone_analytics")
+
+
+def zone_analytics(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Gold: pickups, drop-offs and pickup fares per golden zone, zeros for unused zones.
+    Written to the lake with the silver tables that it is made from."""
+    root = _lake(spark, lake_root)
+    zones_standardized(spark, tables_dir, root)
+    trips_cleaned(spark, tables_dir, root)
+    return write_zone_analytics(spark, root)
 
 
 def master_codes_from(trips: DataFrame, codes: DataFrame) -> DataFrame:
@@ -327,15 +377,20 @@ def master_codes_from(trips: DataFrame, codes: DataFrame) -> DataFrame:
         .where(F.col("code").isNotNull())
     counts = observed.groupBy("code_type", "code").agg(F.count(F.lit(1)).alias("trip_count"))
     labels = codes.select("code_type", F.col("code").cast("bigint").alias("code"), "label")
-    # trip_codes is a fixed list of a few rows: broadcasting it is bounded.
-    return counts.join(F.broadcast(labels), ["code_type", "code"], "left") \
+    return counts.join(labels, ["code_type", "code"], "left") \
         .select("code_type", "code", "label", "trip_count")
 
 
-def master_code_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Vendor and payment-type codes observed in trips, with labels and usage counts."""
-    return master_codes_from(_trips(spark, tables_dir),
-                             read_table(spark, tables_dir, "trip_codes"))
+def master_code_tables(spark: SparkSession, tables_dir: str,
+                       lake_root: str | None = None) -> DataFrame:
+    """Vendor and payment-type codes observed in trips, with labels and usage counts. Written
+    to the lake as one master table for each."""
+    root = _lake(spark, lake_root)
+    codes = stored(master_codes_from(_trips(spark, tables_dir),
+                                     read_table(spark, tables_dir, "trip_codes")), "codes")
+    vendors = _write(codes.where(F.col("code_type") == "vendor"), root, "master/vendors")
+    return vendors.unionByName(_write(codes.where(F.col("code_type") == "payment_type"), root,
+                                      "master/payment_types"))
 
 
 def borough_trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

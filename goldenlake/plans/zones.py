@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (LongType, StringType, StructField, StructType,
                                TimestampNTZType)
@@ -14,8 +14,9 @@ from goldenlake.functions.similarity import similarity
 from goldenlake.functions.text import apply_missing_tokens, null_if_missing
 from goldenlake.operators import golden as G
 from goldenlake.operators import matching as M
+from goldenlake.operators.components import connected_components
 from goldenlake.operators.profiling import dimension_values, value_counts
-from goldenlake.session import new_run_dir
+from goldenlake.session import new_run_dir, stored
 from goldenlake.sources import csv as csv_io
 from goldenlake.sources import jdbc
 from goldenlake.sources import merge
@@ -204,15 +205,21 @@ def zone_master_cleanup(spark: SparkSession, tables_dir: str,
                         export_path: str | None = None) -> DataFrame:
     """Clean the raw zone lookup: missing tokens to null, keep the first record per exact
     (Zone, Borough), export the kept rows as one CSV file (replacing an earlier export) and
-    return them as read back from the export."""
-    zones = zone_records(spark, tables_dir)
-    kept = drop_position(cleaned_zones(zones)).select(*ZONE_COLUMNS)
+    return them. ``clean_zone_master`` also gives the row counts."""
+    return clean_zone_master(spark, tables_dir, export_path)[0]
+
+
+def clean_zone_master(spark: SparkSession, tables_dir: str, export_path: str | None = None
+                      ) -> tuple[DataFrame, dict[str, int]]:
+    """The cleaned zones and the numbers of ``source_rows`` and ``cleaned_rows``, both counted
+    while the export is written."""
+    seen = Observation("zone_source")
+    zones = zone_records(spark, tables_dir).observe(seen, F.count(F.lit(1)).alias("rows"))
+    kept = stored(drop_position(cleaned_zones(zones)).select(*ZONE_COLUMNS), "cleaned-zones")
     path = export_path or f"{new_run_dir(spark, 'zone-master')}/cleaned_taxi_zones.csv"
-    written = csv_io.write_csv(kept, path)
-    source_rows = zones.count()
-    log.info("zone master cleanup: %d source rows, %d cleaned rows -> %s",
-             source_rows, written, path)
-    return csv_io.read_csv(spark, path, ZONE_SCHEMA, tokens=None)
+    counts = {"source_rows": int(seen.get["rows"]), "cleaned_rows": csv_io.write_csv(kept, path)}
+    log.warning("zone master cleanup: %s -> %s", counts, path)
+    return kept, counts
 
 
 def zone_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -254,13 +261,11 @@ def zone_golden_records(spark: SparkSession, tables_dir: str,
     """One golden record per cluster by the default rules (id MINIMUM, Borough and Zone
     MOST_COMPLETE, service_zone MOST_FREQUENT), exported to CSV and returned."""
     _, golden = golden_zones(spark, tables_dir)
-    out = _golden_output(golden, ["LocationID", "Borough", "Zone", "service_zone"], True)
+    out = stored(_golden_output(golden, ["LocationID", "Borough", "Zone", "service_zone"], True),
+                 "golden-zones")
     path = export_path or f"{new_run_dir(spark, 'zone-golden')}/golden_zones.csv"
-    csv_io.write_csv(out, path)
-    schema = StructType([StructField("match_key", StringType()),
-                         StructField("source_count", LongType()),
-                         *[f for f in ZONE_SCHEMA.fields if f.name != "updated_at"]])
-    return csv_io.read_csv(spark, path, schema, tokens=None)
+    csv_io.write_csv(out, path, single_file=False)
+    return out
 
 
 def zone_golden_most_recent(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -303,15 +308,14 @@ def zone_golden_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def zone_entity_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entities of zone ids linked by shared ids or equal non-empty match keys,
-    transitively. Records are hubs joining an id and a key, so no pairs are built."""
+    transitively. Each id is linked to the smallest one of its key, so no pairs are built."""
     keyed = keyed_zones(spark, tables_dir).where(F.col("LocationID").isNotNull())
-    by_key = keyed.where(F.col(M.LONE_FILE).isNull()).select(
-        F.col("LocationID").alias("node"), F.concat(F.lit("k:"), "match_key").alias("hub"))
-    # Every id is its own hub too, so ids with only an empty key still appear.
-    by_id = keyed.select(F.col("LocationID").alias("node"),
-                         F.concat(F.lit("i:"), F.col("LocationID").cast("string"))
-                         .alias("hub"))
-    comps = M.connected_components(by_key.unionByName(by_id))
+    alike = keyed.where(F.col(M.LONE_FILE).isNull())
+    least = alike.groupBy("match_key").agg(F.min("LocationID").alias("b"))
+    by_key = alike.select("match_key", F.col("LocationID").alias("a")).join(least, "match_key")
+    # Every id is linked to itself too, so ids with only an empty key still appear.
+    by_id = keyed.select(F.col("LocationID").alias("a"), F.col("LocationID").alias("b"))
+    comps = connected_components(by_key.select("a", "b").unionByName(by_id))
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("entity_ids"))
     return comps.join(sizes, "component").select(
         F.col("node").alias("location_id"), F.col("component").alias("entity_id"),
@@ -327,7 +331,8 @@ def fuzzy_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def zone_fuzzy_matches(spark: SparkSession, tables_dir: str,
                        threshold: float = 0.85) -> DataFrame:
-    """Near-duplicate zone names of the cleaned master; the earlier name is on the left."""
+    """Near-duplicate zone names of the cleaned master; the earlier name is on the left.
+    Candidates are complete for a ``threshold`` of 0.75 and more; less is refused."""
     return M.fuzzy_matches(fuzzy_names(spark, tables_dir), threshold)
 
 
@@ -385,10 +390,12 @@ def publish_master_tables(spark: SparkSession, tables_dir: str, url: str | None
     return counts
 
 
-def zone_csv_load(spark: SparkSession, csv_path: str) -> DataFrame:
-    """Load a zone lookup CSV export with the fixed zone schema; missing-value tokens in
-    text fields, quoted or not, become null."""
-    return csv_io.read_csv(spark, csv_path, ZONE_SCHEMA)
+def zone_csv_load(spark: SparkSession, tables_dir: str, csv_path: str | None = None) -> DataFrame:
+    """Export the zone lookup as one CSV file and load it with the fixed zone schema;
+    missing-value tokens in text fields, quoted or not, become null."""
+    path = csv_path or f"{new_run_dir(spark, 'zone-csv')}/taxi_zone_lookup.csv"
+    csv_io.write_csv(read_table(spark, tables_dir, "zone_lookup"), path)
+    return csv_io.read_csv(spark, path, ZONE_SCHEMA)
 
 
 def zone_fuzzy_matches_approx(spark: SparkSession, tables_dir: str,

@@ -11,10 +11,12 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import (StringType, StructField, StructType, TimestampNTZType,
+                               TimestampType)
 
 from goldenlake.functions.text import MISSING_TOKENS, apply_missing_tokens
 
+TIMES = (TimestampNTZType, TimestampType)
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -22,8 +24,6 @@ CSV_OPTIONS = {
     "nullValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss",
     "encoding": "UTF-8",
 }
 
@@ -35,6 +35,9 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True) -> int:
     the upstream work stays parallel and only the final write is one task, so use it for
     bounded outputs such as master tables."""
     obs = Observation("csv_export")
+    # As text, a timestamp keeps its fraction of a second and has none where there is none.
+    df = df.withColumns({f.name: F.col(f.name).cast("string") for f in df.schema.fields
+                         if isinstance(f.dataType, TIMES)})
     counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     if single_file:
         counted = counted.repartition(1)
@@ -46,7 +49,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType,
              tokens: Iterable[str] | None = MISSING_TOKENS) -> DataFrame:
     """Read CSV with a fixed ``schema``; in string columns, values equal to one of
     ``tokens`` (quoted or not) become null. Everything else is kept as written."""
-    df = spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
+    plain = StructType([StructField(f.name, StringType()) if isinstance(f.dataType, TIMES) else f
+                        for f in schema.fields])
+    df = (spark.read.schema(plain).options(**CSV_OPTIONS)
+          .options(mode="FAILFAST", multiLine="true").csv(path))
+    df = df.withColumns({f.name: F.col(f.name).cast(f.dataType) for f in schema.fields
+                         if isinstance(f.dataType, TIMES)})
     if tokens is None:
         return df
     text = [f.name for f in schema.fields if isinstance(f.dataType, StringType)]

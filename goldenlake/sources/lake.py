@@ -18,14 +18,14 @@ landing position (``_source_file``, ``_source_row``), which lets later versions
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (LongType, StringType, StructField, StructType,
                                TimestampNTZType)
 
-from goldenlake.sources.tables import POSITION_COLS
+from goldenlake.sources.tables import POSITION_COLS, read_if_exists
 
 COMMITS = "_versions"
 _COMMIT_SCHEMA = StructType([
@@ -53,12 +53,8 @@ def _version_path(path: str, version: int) -> str:
 
 def commits(spark: SparkSession, path: str) -> DataFrame | None:
     """The commit rows (version, snapshot_ts, operation, row_count), or None if no table."""
-    try:
-        return spark.read.schema(
-            StructType([*_COMMIT_SCHEMA.fields, StructField("version", LongType())])
-        ).parquet(f"{path.rstrip('/')}/{COMMITS}")
-    except AnalysisException:
-        return None
+    schema = StructType([*_COMMIT_SCHEMA.fields, StructField("version", LongType())])
+    return read_if_exists(spark, f"{path.rstrip('/')}/{COMMITS}", schema)
 
 
 def current_version(spark: SparkSession, path: str) -> int | None:
@@ -157,6 +153,16 @@ def write_version(df: DataFrame, path: str, snapshot_ts: str | dt.datetime,
     Otherwise the table must exist; the schema must match the current version, except that
     ``allow_new_columns`` accepts added columns (existing ones keep name and type). Rows are
     counted while they are written and the count is stored in the commit row."""
+    version, commit = stage_version(df, path, snapshot_ts, operation, create, allow_new_columns)
+    commit()
+    return version
+
+
+def stage_version(df: DataFrame, path: str, snapshot_ts: str | dt.datetime,
+                  operation: str | None = None, create: bool = False,
+                  allow_new_columns: bool = False) -> tuple[int, Callable[[], None]]:
+    """Like ``write_version``, but the version stays invisible until the returned function is
+    called, so that several tables can be written first and committed together."""
     spark = df.sparkSession
     current = current_version(spark, path)
     if create:
@@ -176,10 +182,13 @@ def write_version(df: DataFrame, path: str, snapshot_ts: str | dt.datetime,
     rows = int(obs.get["rows"])
     ts = snapshot_ts if isinstance(snapshot_ts, dt.datetime) \
         else dt.datetime.fromisoformat(str(snapshot_ts))
-    spark.createDataFrame([(ts, operation, rows)], _COMMIT_SCHEMA) \
-        .coalesce(1).write.mode("overwrite") \
-        .parquet(f"{path.rstrip('/')}/{COMMITS}/version={version}")
-    return version
+
+    def commit() -> None:
+        spark.createDataFrame([(ts, operation, rows)], _COMMIT_SCHEMA) \
+            .coalesce(1).write.mode("overwrite") \
+            .parquet(f"{path.rstrip('/')}/{COMMITS}/version={version}")
+
+    return version, commit
 
 
 def mark_first_rows(df: DataFrame, n: int, flag: str) -> DataFrame:

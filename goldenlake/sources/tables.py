@@ -8,8 +8,10 @@ Ordering by ``(_source_file, _source_row)`` reproduces "file name, then row posi
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SOURCE_FILE = "_source_file"
 SOURCE_ROW = "_source_row"
@@ -27,6 +29,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
     return with_stored_position(df) if with_position else df
 
 
+def read_if_exists(spark: SparkSession, path: str, schema: StructType | None = None
+                   ) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is nothing. Any other error is raised,
+    so a table that can't be read is never taken for a missing one."""
+    try:
+        reader = spark.read.schema(schema) if schema else spark.read
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def with_stored_position(df: DataFrame) -> DataFrame:
     """Add ``_source_file`` and ``_source_row`` from the scan's metadata column.
 

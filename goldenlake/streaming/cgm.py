@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goldenlake.operators.analytics import value_stats
-from goldenlake.session import new_run_dir
+from goldenlake.session import new_run_dir, stored
 from goldenlake.sources import merge
 from goldenlake.streaming.trips import stream_of
 
@@ -30,14 +30,10 @@ def upload_order():
                     F.col("transmitter_id"))
 
 
-def best_uploads(stream: DataFrame, lateness: str | None = None) -> DataFrame:
-    """Streaming best upload per (patientid, timeof). With ``lateness`` (e.g. "7 days")
-    the state of readings older than the watermark is dropped, and so are readings that
-    arrive later than that; without it the state keeps every key (RocksDB holds it on
-    disk)."""
+def best_uploads(stream: DataFrame) -> DataFrame:
+    """The best upload per (patientid, timeof) among the rows that arrived so far. No reading is
+    too late, so the state keeps every key, on the executors' disks."""
     rows = stream.where(F.col("timeof").isNotNull())
-    if lateness:
-        rows = rows.withWatermark("timeof", lateness)
     others = [c for c in COLUMNS if c not in KEYS]
     best = rows.groupBy(*KEYS).agg(
         F.min_by(F.struct(*[F.col(c) for c in others]), upload_order()).alias("_b"))
@@ -50,21 +46,22 @@ def _merge_dedup(batch: DataFrame, dedup_path: str, buckets: int) -> None:
 
 
 def run_dedup(stream: DataFrame, dedup_path: str, checkpoint: str, buckets: int = 16,
-              stats_path: str | None = None, lateness: str | None = None) -> None:
+              stats_path: str | None = None) -> None:
     def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = stored(batch, "uploads")  # used several times; the state is updated once
         _merge_dedup(batch, dedup_path, buckets)
         if stats_path is not None:
             touched = batch.select("patientid").distinct()
             rows = merge.read_merged(batch.sparkSession, dedup_path)
             rows = rows.join(touched.withColumn(merge.BUCKET, merge.bucket_of(
-                ["patientid"], buckets)), [merge.BUCKET, "patientid"], "left_semi")
+                ["patientid"], merge.bucket_count(batch.sparkSession, dedup_path) or buckets)), [merge.BUCKET, "patientid"], "left_semi")
             stats = rows.groupBy("patientid").agg(
                 F.count(VALUE).alias("readings"), *value_stats(VALUE),
                 F.lit(batch_id).alias("_batch"))
             merge.merge_into(stats, stats_path, ["patientid"], F.col("_batch"),
                              buckets=buckets)
 
-    query = (best_uploads(stream, lateness).writeStream.outputMode("update")
+    query = (best_uploads(stream).writeStream.outputMode("update")
              .option("checkpointLocation", checkpoint).foreachBatch(apply)
              .trigger(availableNow=True).start())
     query.awaitTermination()

@@ -14,27 +14,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
 from goldenlake.plans.trips import RULE_FLAGS, TRIP_COLUMNS, flag_trips
 from goldenlake.session import new_run_dir
-from goldenlake.sources.tables import read_table
+from goldenlake.sources.tables import read_table, table_path
 
 
 def file_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
-                max_files_per_trigger: int = 1) -> DataFrame:
-    """Rows of Parquet files arriving in ``folder`` whose names match ``pattern``, a few
-    files per micro-batch. The schema is taken from the files present at start."""
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Rows of Parquet files arriving in ``folder`` whose names match ``pattern``. The schema is
+    taken from the files present at start. ``max_files_per_trigger`` bounds a micro-batch."""
     schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", pattern)
-            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder))
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)
 
 
 def stream_of(spark: SparkSession, tables_dir: str, name: str,
-            source: tuple[str, str] | None) -> DataFrame:
-    """The stream of table ``name``: files in ``tables_dir`` named like the table, or the
-    (folder, pattern) given as ``source``."""
-    folder, pattern = source or (tables_dir, f"{name}.parquet")
-    return file_stream(spark, folder, pattern)
+              source: tuple[str, str] | None) -> DataFrame:
+    """The stream of table ``name``: the files of its folder, or the single file that it is, or
+    the (folder, pattern) given as ``source``."""
+    if source:
+        return file_stream(spark, *source)
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
+    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if files.getFileStatus(path).isDirectory():
+        return file_stream(spark, table_path(tables_dir, name))
+    return file_stream(spark, tables_dir, f"{name}.parquet")
 
 
 def land_stream(stream: DataFrame, sink_path: str, checkpoint: str) -> None:
@@ -111,6 +117,3 @@ def trips_stream_quality_counts(spark: SparkSession, tables_dir: str, root: str
     run_complete_aggregate(rule_counts(stream, codes, zone_ids), f"{root}/quality_counts",
                            f"{root}/_checkpoints/quality_counts")
     return rule_rows(spark.read.parquet(f"{root}/quality_counts"))
-
-
-
