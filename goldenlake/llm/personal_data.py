@@ -234,6 +234,8 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _masked(text: pd.Series, spans: pd.Series) -> pd.Series:
     """Each text with its spans, which may overlap, replaced by their kinds."""
     def one(text, spans):
+        if spans is None:
+            return text
         parts, upto = [], 0
         for start, stop, kind in sorted((s["start"], s["stop"], s["kind"]) for s in spans):
             if start >= upto:
@@ -251,7 +253,6 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
                    .select(F.col("doc_id").alias("found_id"), "spans"), "personal-spans").hint("merge")
     row = F.struct(*docs.columns).alias("row")
     both = docs.select(row, "doc_id").join(found, F.col("doc_id") == F.col("found_id"), "left")
-    text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(
-        F.pandas_udf(_masked, "string")("row.text", "spans"))
+    text = F.pandas_udf(_masked, "string")("row.text", "spans")
     return both.select(*[text.alias(c) if c == "text" else F.col("row").getField(c).alias(c)
                          for c in docs.columns])

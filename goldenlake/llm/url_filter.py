@@ -125,8 +125,10 @@ def _calibrated(scores: DataFrame) -> DataFrame:
     right = (F.coalesce(F.sum("bad").over(below), F.lit(0)) / F.greatest(
         F.sum("bad").over(whole), F.lit(1)) + 1 - F.coalesce(F.sum("good").over(below), F.lit(0))
         / F.greatest(F.sum("good").over(whole), F.lit(1)))
-    return bins.select("bin", right.alias("right")).agg(
-        (F.max_by("bin", F.struct("right", -F.abs("bin"))) / STEP).alias("cut"))
+    # Halfway to the scores below, so that neither side has all the room between them.
+    between = (F.col("bin") + F.coalesce(F.lag("bin").over(Window.orderBy("bin")) + 1, "bin")) / 2
+    return bins.select(between.alias("cut"), right.alias("right")).agg(
+        (F.max_by("cut", F.struct("right", -F.abs("cut"))) / STEP).alias("cut"))
 
 
 def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
