@@ -9,9 +9,9 @@ Two documents are linked when the *probability Jaccard* similarity of these weig
    registers of the document's signature. The first arrival owns a register. A shingle stops
    as soon as its next arrival comes later than the last owner's. Two signatures agree in a
    register with a probability equal to the similarity.
-3. Bands of registers are bucket keys. Each document is compared with the smallest document
-   that it shares a bucket with, which settles nearly all members of a large group with one
-   comparison each.
+3. Bands of registers are bucket keys. Each document is compared with the one in its buckets
+   that has the most company there. In a group of copies this is the text most like all the
+   others, so one comparison each settles nearly all members of a large group.
 4. The rest are the documents that share a bucket but are not yet in one class. One minus the
    similarity is a metric, so the distances to the documents already compared with rule out
    almost all of these pairs exactly; what they can't rule out is compared.
@@ -173,14 +173,19 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         "id", "first", F.when(F.col("id") == F.col("first"), F.col("bands")).alias("bands")),
         "copies")
     bands = copies.select(F.col("id").alias("doc"), F.explode("bands").alias("band"))
-    shared = (bands.groupBy("band").agg(F.min("doc").alias("least"), F.max("doc").alias("most"))
-              .where(F.col("least") < F.col("most")).select("band", "least"))
+    shared = (bands.groupBy("band").agg(F.count(F.lit(1)).alias("members"))
+              .where(F.col("members") > 1))
     entries = stored(bands.join(shared, "band"), "buckets")
     texts = stored(usable.join(entries.select(F.col("doc").alias("id")).distinct().hint("merge"), "id",
                                "left_semi"), "candidate-texts")
 
-    nearest = entries.groupBy(F.col("doc").alias("a")).agg(F.min("least").alias("b")) \
-        .where(F.col("a") > F.col("b"))
+    company = entries.groupBy("doc").agg(F.sum("members").alias("company"))
+    rank = F.struct("company", (-F.col("doc")).alias("doc"))
+    ranked = stored(entries.select("band", "doc").join(company, "doc").select(
+        "band", "doc", rank.alias("rank")), "ranked-buckets")
+    centres = ranked.groupBy("band").agg(F.max("rank").alias("centre"))
+    nearest = (ranked.join(centres, "band").groupBy(F.col("doc").alias("a"))
+               .agg((-F.max("centre").getField("doc")).alias("b")).where(F.col("a") != F.col("b")))
     compared = _compared(nearest, texts)
     links = compared.where(F.col("similarity") >= similarity)
     more = _remaining_links(entries, links, texts, similarity)
@@ -223,15 +228,19 @@ def _remaining_links(entries: DataFrame, links: DataFrame, texts: DataFrame,
              .where((F.col("a") > F.col("b")) & (F.col("class") != F.col("class_b")))
              .select("a", "b").distinct())
     hub_pairs = _compared(pairs, texts)
-    near = hub_pairs.where(1 - F.col("similarity") <= 3 * reach)
-    near = near.select("a", "b", (1 - F.col("similarity")).alias("apart"))
-    left = placed.select("band", F.col("doc").alias("doc_a"), F.col("hub").alias("a"),
-                         F.col("radius").alias("radius_a"), F.col("class").alias("class_a"))
-    right = placed.select("band", F.col("doc").alias("doc_b"), F.col("hub").alias("b"),
-                          F.col("radius").alias("radius_b"), F.col("class").alias("class_b"))
-    members = (left.join(near, "a").where(F.col("apart") - F.col("radius_a") <= 2 * reach)
-               .join(right, ["band", "b"])
-               .where((F.col("apart") - F.col("radius_a") - F.col("radius_b") <= reach)
+    # Members of two hubs can be linked only if the hubs are no further apart than the threshold
+    # and both members' distances from their hubs together.
+    docs = placed.select("doc", "hub", "radius", "class").distinct()
+    widest = docs.groupBy("hub").agg(F.max("radius").alias("widest"))
+    near = (hub_pairs.select("a", "b", (1 - F.col("similarity") - reach).alias("gap"))
+            .join(widest.select(F.col("hub").alias("b"), F.col("widest").alias("widest_b")), "b"))
+    left = docs.select(F.col("doc").alias("doc_a"), F.col("hub").alias("a"),
+                       F.col("radius").alias("radius_a"), F.col("class").alias("class_a"))
+    right = docs.select(F.col("doc").alias("doc_b"), F.col("hub").alias("b"),
+                        F.col("radius").alias("radius_b"), F.col("class").alias("class_b"))
+    near = left.join(near, "a").where(F.col("gap") <= F.col("radius_a") + F.col("widest_b"))
+    members = (near.join(right, "b")
+               .where((F.col("gap") <= F.col("radius_a") + F.col("radius_b"))
                       & (F.col("class_a") != F.col("class_b"))
                       & ((F.col("doc_a") != F.col("a")) | (F.col("doc_b") != F.col("b"))))
                .select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")).distinct())
