@@ -9,12 +9,15 @@ Two documents are linked when the *probability Jaccard* similarity of these weig
    registers of the document's signature. The first arrival owns a register. A shingle stops
    as soon as its next arrival comes later than the last owner's. Two signatures agree in a
    register with a probability equal to the similarity.
-3. Bands of registers are bucket keys. Each document is compared with the one in its buckets
+3. Bands of registers are bucket keys; each register is in two bands, and no two bands have more
+   than one in common. Each document is compared with the one in its buckets
    that has the most company there. In a group of copies this is the text most like all the
    others, so one comparison each settles nearly all members of a large group.
-4. The rest are the documents that share a bucket but are not yet in one class. One minus the
-   similarity is a metric, so the distances to the documents already compared with rule out
-   almost all of these pairs exactly; what they can't rule out is compared.
+4. The rest are documents that are in different classes so far, and whose nearest such texts share
+   a bucket. One minus the similarity is a metric, so the distances to these texts rule out whole
+   blocks of documents exactly. Blocks that can't be ruled out are compared as arrays: shared
+   shingles give an upper bound on each similarity, and only pairs that reach 0.8 by it are
+   computed in full. A block reports no more links than join its classes.
 5. Classes are the connected components of the links.
 """
 
@@ -32,8 +35,14 @@ from goldenlake.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-BANDS = 28
-BAND_REGISTERS = 5
+# Long bands keep texts that share only a part, such as one passage, out of common buckets. At a
+# similarity of 0.8 a pair is missed about twice in 10,000 times, at 0.85 practically never.
+BANDS = 64
+BAND_REGISTERS = 8
+REGISTERS = BANDS * BAND_REGISTERS // 2
+# A document belongs to the group of the text it was compared with from this similarity on.
+GROUP_SIMILARITY = 0.6
+BLOCK_BYTES = 1 << 16
 _HASH_BITS = np.uint64(48)
 _HASH_MASK = np.uint64((1 << 48) - 1)
 _FACTOR = 0x9E3779B97F4A7C15
@@ -117,11 +126,12 @@ def _band_keys(batches):
     seeds = np.arange(1, BANDS + 1, dtype=np.uint64) * np.uint64(_FACTOR)
     for batch in bounded(batches, "text"):
         text, shingles, counts = weighted_shingles(batch.column("text"))
-        signatures = prob_minhash(text, shingles, counts.astype(float), batch.num_rows,
-                                  BANDS * BAND_REGISTERS)
+        signatures = prob_minhash(text, shingles, counts.astype(float), batch.num_rows, REGISTERS)
+        rows = signatures.reshape(batch.num_rows, BANDS // 2, BAND_REGISTERS)
+        columns = signatures.reshape(batch.num_rows, BAND_REGISTERS, BANDS // 2)
         keys = np.broadcast_to(seeds, (batch.num_rows, BANDS)).copy()
         for j in range(BAND_REGISTERS):
-            keys = mixed(keys ^ signatures[:, j::BAND_REGISTERS])
+            keys = mixed(keys ^ np.concatenate((rows[:, :, j], columns[:, j]), axis=1))
         some = np.isin(np.arange(batch.num_rows), text)
         bands = pa.ListArray.from_arrays(
             np.concatenate(([0], np.cumsum(some * BANDS))).astype(np.int32),
@@ -130,21 +140,67 @@ def _band_keys(batches):
             [batch.column("id"), batch.column("digest"), bands], ["id", "digest", "bands"])
 
 
+def _similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
+    """Similarity of two texts given as their sorted shingles and counts."""
+    union = np.union1d(a[0], b[0])
+    x, y = np.zeros(len(union)), np.zeros(len(union))
+    x[np.searchsorted(union, a[0])] = a[1]
+    y[np.searchsorted(union, b[0])] = b[1]
+    return probability_jaccard(x, y, (x > 0) & (y > 0))
+
+
+def _by_text(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The sorted shingles of each text with their counts."""
+    text, shingles, counts = weighted_shingles(texts)
+    cuts = np.searchsorted(text, np.arange(len(texts) + 1))
+    return [(shingles[i:j], counts[i:j]) for i, j in zip(cuts, cuts[1:])]
+
+
 def _pair_similarities(batches):
     for batch in bounded(batches, "text_b"):
-        a, b = (weighted_shingles(batch.column(c)) for c in ("text_a", "text_b"))
-        rows = np.arange(batch.num_rows + 1)
-        cut_a, cut_b = np.searchsorted(a[0], rows), np.searchsorted(b[0], rows)
-        found = np.zeros(batch.num_rows)
-        for i in range(batch.num_rows):
-            in_a, in_b = slice(cut_a[i], cut_a[i + 1]), slice(cut_b[i], cut_b[i + 1])
-            union = np.union1d(a[1][in_a], b[1][in_b])
-            x, y = np.zeros(len(union)), np.zeros(len(union))
-            x[np.searchsorted(union, a[1][in_a])] = a[2][in_a]
-            y[np.searchsorted(union, b[1][in_b])] = b[2][in_b]
-            found[i] = probability_jaccard(x, y, (x > 0) & (y > 0))
+        a, b = (_by_text(batch.column(c)) for c in ("text_a", "text_b"))
+        found = [_similarity(x, y) for x, y in zip(a, b)]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("a"), batch.column("b"), pa.array(found)], ["a", "b", "similarity"])
+            [batch.column("a"), batch.column("b"), pa.array(found, pa.float64())],
+            ["a", "b", "similarity"])
+
+
+def possible_similarities(one: tuple[np.ndarray, np.ndarray],
+                          many: tuple[np.ndarray, np.ndarray, np.ndarray], n: int) -> np.ndarray:
+    """Upper bounds on the similarity of one text to each of ``n`` others, given as
+    ``weighted_shingles``. Where shared shingles occur equally often in both, it is exact."""
+    shingles, counts = one
+    text, others, other_counts = many
+    total, totals = counts.sum(), np.bincount(text, other_counts, n)
+    if not total:
+        return np.zeros(n)
+    at = np.minimum(np.searchsorted(shingles, others), len(shingles) - 1)
+    hit = shingles[at] == others
+    text, x, y = text[hit], counts[at[hit]], other_counts[hit]
+    union = total + totals - np.bincount(text, np.minimum(x, y), n)
+    same = x == y
+    unequal = np.minimum(x / total, y / totals[text])
+    return (np.bincount(text[same], x[same], n) / union
+            + np.bincount(text[~same], unequal[~same], n))
+
+
+def block_links(left: pa.StructArray, right: pa.StructArray, similarity: float
+                ) -> list[tuple[int, int]]:
+    """Links between the documents (doc, class, text) of two blocks that join different classes.
+    Classes joined by an earlier link count as one."""
+    (doc_a, class_a, text_a), (doc_b, class_b, text_b) = left.flatten(), right.flatten()
+    class_a, class_b = (np.array(x.to_numpy(zero_copy_only=False)) for x in (class_a, class_b))
+    a, b, together = _by_text(text_a), _by_text(text_b), weighted_shingles(text_b)
+    links = []
+    for i, one in enumerate(a):
+        possible = possible_similarities(one, together, len(b)) >= similarity - 1e-9
+        for j in np.flatnonzero(possible & (class_b != class_a[i])):
+            if class_a[i] != class_b[j] and _similarity(one, b[j]) >= similarity:
+                links.append((doc_a[i].as_py(), doc_b[int(j)].as_py()))
+                old, new = class_b[j], class_a[i]
+                class_a[class_a == old] = new
+                class_b[class_b == old] = new
+    return links
 
 
 def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -188,7 +244,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
                .agg((-F.max("centre").getField("doc")).alias("b")).where(F.col("a") != F.col("b")))
     compared = _compared(nearest, texts)
     links = compared.where(F.col("similarity") >= similarity)
-    more = _remaining_links(entries, links, texts, similarity)
+    more = _remaining_links(entries, compared, texts, similarity)
     classes = connected_components(
         copies.select(F.col("id").alias("a"), F.col("first").alias("b"))
         .unionByName(links.select("a", "b")).unionByName(more))
@@ -202,50 +258,68 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     ).unionByName(alone)
 
 
-def _remaining_links(entries: DataFrame, links: DataFrame, texts: DataFrame,
+def _remaining_links(entries: DataFrame, compared: DataFrame, texts: DataFrame,
                      similarity: float) -> DataFrame:
-    """Links between documents that share a bucket and are in different classes so far.
+    """Links that join documents of different classes so far.
 
-    Each document has a hub at a known distance: the one it was linked to, else itself. Hubs
-    that meet in a bucket are compared; their members only where the distances leave room."""
+    Each document is in the group of the text it was ``compared`` with, at a known distance from
+    it, or in its own if they are far apart. Members linked to that text are settled: they are of
+    one class. Groups that meet in a bucket are compared block by block, where distances leave room."""
     reach = 1 - similarity
-    hubs = links.select(F.col("a").alias("doc"), F.col("b").alias("hub"),
-                        (1 - F.col("similarity")).alias("radius"))
-    classes = connected_components(links).withColumnRenamed("node", "doc")
+    groups = compared.where(F.col("similarity") >= min(GROUP_SIMILARITY, similarity)).select(
+        F.col("a").alias("doc"), F.col("b").alias("centre"), (1 - F.col("similarity")).alias("radius"),
+        (F.col("similarity") >= similarity).alias("settled"))
+    classes = connected_components(compared.where(F.col("similarity") >= similarity).select("a", "b"))
     placed = stored(
-        entries.select("band", "doc").join(hubs, "doc", "left").join(classes, "doc", "left")
-        .select("band", "doc", F.coalesce("hub", "doc").alias("hub"),
+        entries.select("band", "doc").join(groups, "doc", "left")
+        .join(classes.withColumnRenamed("node", "doc"), "doc", "left")
+        .select("band", "doc", F.coalesce("centre", "doc").alias("centre"),
                 F.coalesce("radius", F.lit(0.0)).alias("radius"),
+                F.coalesce("settled", F.lit(True)).alias("settled"),
                 F.coalesce("component", "doc").alias("class")), "placed")
-    mixed_buckets = placed.groupBy("band").agg(
+    open_buckets = placed.groupBy("band").agg(
         F.min("class").alias("low"), F.max("class").alias("high")) \
         .where(F.col("low") < F.col("high")).select("band")
-    placed = stored(placed.join(mixed_buckets, "band"), "open-buckets")
-
-    meeting = placed.select("band", "hub", "class").distinct()
-    other = meeting.select("band", F.col("hub").alias("b"), F.col("class").alias("class_b"))
-    pairs = (meeting.withColumnRenamed("hub", "a").join(other, "band")
-             .where((F.col("a") > F.col("b")) & (F.col("class") != F.col("class_b")))
-             .select("a", "b").distinct())
-    hub_pairs = _compared(pairs, texts)
-    # Members of two hubs can be linked only if the hubs are no further apart than the threshold
-    # and both members' distances from their hubs together.
-    docs = placed.select("doc", "hub", "radius", "class").distinct()
-    widest = docs.groupBy("hub").agg(F.max("radius").alias("widest"))
-    near = (hub_pairs.select("a", "b", (1 - F.col("similarity") - reach).alias("gap"))
-            .join(widest.select(F.col("hub").alias("b"), F.col("widest").alias("widest_b")), "b"))
-    left = docs.select(F.col("doc").alias("doc_a"), F.col("hub").alias("a"),
-                       F.col("radius").alias("radius_a"), F.col("class").alias("class_a"))
-    right = docs.select(F.col("doc").alias("doc_b"), F.col("hub").alias("b"),
-                        F.col("radius").alias("radius_b"), F.col("class").alias("class_b"))
-    near = left.join(near, "a").where(F.col("gap") <= F.col("radius_a") + F.col("widest_b"))
-    members = (near.join(right, "b")
-               .where((F.col("gap") <= F.col("radius_a") + F.col("radius_b"))
-                      & (F.col("class_a") != F.col("class_b"))
-                      & ((F.col("doc_a") != F.col("a")) | (F.col("doc_b") != F.col("b"))))
-               .select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")).distinct())
-    return (hub_pairs.unionByName(_compared(members, texts))
-            .where(F.col("similarity") >= similarity).select("a", "b"))
+    placed = stored(placed.join(open_buckets, "band"), "open-buckets")
+
+    meeting = placed.select("band", F.col("centre").alias("a")).distinct()
+    pairs = (meeting.join(meeting.withColumnRenamed("a", "b"), "band")
+             .where(F.col("a") > F.col("b")).select("a", "b").distinct())
+    centre_pairs = _compared(pairs, texts)
+    own = placed.where(~F.col("settled")).select(
+        F.col("centre").alias("a"), F.col("centre").alias("b"), F.lit(1.0).alias("similarity")).distinct()
+
+    members = placed.drop("band").distinct().join(texts.withColumnRenamed("id", "doc"), "doc")
+    sizes = members.groupBy("centre", "settled").agg(
+        F.ceil(F.sum(F.octet_length("text")) / BLOCK_BYTES).alias("parts"))
+    blocks = stored(
+        members.join(sizes, ["centre", "settled"])
+        .withColumn("part", F.pmod(F.xxhash64("doc"), F.greatest("parts", F.lit(1))))
+        .groupBy("centre", "settled", "part")
+        .agg(F.max("radius").alias("widest"), F.collect_list(F.struct("doc", "class", "text")).alias("docs")),
+        "blocks")
+    left, right = (blocks.select(
+        F.col("centre").alias(side), F.struct("settled", "part").alias(f"block_{side}"),
+        F.col("widest").alias(f"widest_{side}"), F.col("docs").alias(f"docs_{side}")) for side in "ab")
+    # Documents can be linked only if their centres are no further apart than the threshold and
+    # both documents' distances from them together.
+    one_class = (F.col("block_a.settled") & F.col("block_b.settled") & (F.col("similarity") >= similarity))
+    room = 1 - F.col("similarity") - reach <= F.col("widest_a") + F.col("widest_b") + 1e-9
+    twice = (F.col("a") == F.col("b")) & (F.col("block_a") > F.col("block_b"))
+
+    def links(batches):
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1)
+                found = block_links(row.column("docs_a").flatten(), row.column("docs_b").flatten(), similarity)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    between = (centre_pairs.unionByName(own).join(left, "a").join(right, "b")
+               .where(room & ~one_class & ~twice).select("docs_a", "docs_b")
+               .mapInArrow(links, "a long, b long"))
+    return centre_pairs.where(F.col("similarity") >= similarity).select("a", "b").unionByName(
+        stored(between, "block-links"))
 
 
 def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
