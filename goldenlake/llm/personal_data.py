@@ -1,7 +1,7 @@
 """Personal data by fixed patterns and by bootstrapped contexts.
 
 Fixed patterns find e-mail and IP addresses, card and phone numbers. These are the seeds. The
-two words before a seed are a lexical pattern, and patterns and the identifiers that they
+two words before a seed, with the signs after each, are a lexical pattern, and patterns and the identifiers that they
 introduce form a graph. Spark scores it in turns: a pattern is as sure of a kind as the
 identifiers it introduces, out of all places where its words occur; an identifier is as sure as
 its patterns together. Identifiers that no fixed pattern accepts, such as a phone number without
@@ -11,16 +11,19 @@ a country code, are found when sure patterns introduce them.
 from __future__ import annotations
 
 import re
+import unicodedata
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goldenlake.llm.arrays import bounded, mixed, text_hashes, words
+from goldenlake.llm.arrays import bounded, mixed, text_hashes
 from goldenlake.session import stored
 from goldenlake.sources.tables import read_table
 
@@ -39,8 +42,12 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 # Numbers of six digits and more with the usual separators, which may be identifiers although
 # no fixed pattern fits.
 _NUMBER = re.compile(r"(?<![\w.+-])\(?[0-9](?:[\x20().-]{0,2}[0-9]){5,18}(?!\w)")
-_WORD = re.compile(r"[^\s@]+")
-_BEFORE = re.compile(r"(\S+)\s+(\S+)\s*\Z")
+_WORD = re.compile(r"""[^\s@<>()\[\]:;,"']+""")
+# Contexts are made of words, numbers and single signs, each with the white space before it, and
+# of the end of the text.
+_SIGNS = [c for c in map(chr, range(1 << 16)) if unicodedata.category(c)[0] in "PS"]
+_UNIT = re.compile(rf"\s*(?:[^\s0-9{re.escape(''.join(_SIGNS))}]+|[0-9]+|\S|\Z)")
+_FACTOR = 0x9E3779B97F4A7C15
 
 
 def _luhn(digits: str) -> bool:
@@ -85,7 +92,7 @@ def _likely_spans(text: str) -> Iterator[tuple[int, int]]:
     end, at = 0, text.find("@")
     while at >= 0:
         start, found = at, _WORD.match(text, at + 1)
-        while start > end and not text[start - 1].isspace():
+        while start > end and _WORD.match(text[start - 1]):
             start -= 1
         end = found.end() if found else at + 1
         if found and start < at:
@@ -104,33 +111,73 @@ def _overlaps(taken: list[tuple[int, int]], start: int, stop: int) -> bool:
     return any(b > start for _, b in taken[max(0, near - len(KINDS)):near])
 
 
-def _pattern(one: list[str], two: list[str]) -> np.ndarray:
-    """The hash of two words in a row, as ``_pattern_counts`` finds them in whole texts."""
-    first, second = (text_hashes(pa.array(x, pa.string())) for x in (one, two))
-    return mixed(mixed(first) + second).view(np.int64)
+def _contexts(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(patterns, places, ends, starts) of the units of all texts, one after another.
+
+    ``patterns`` has a hash of what stands before each unit: two words or numbers and the signs
+    after each, or less where the text begins. ``places`` are the units that an identifier may
+    begin with; signs attached to what precedes them belong to the context instead, other than
+    those that open a number. ``ends`` says after how many characters of all texts each unit
+    ends, ``starts`` where each text's units begin (one entry more than texts)."""
+    found = [_UNIT.findall(text.rstrip()) for text in texts]
+    sizes = np.array([len(units) for units in found], np.int64)
+    starts = np.concatenate(([0], np.cumsum(sizes)))
+    first = np.repeat(starts[:-1], sizes)
+    coded = pa.array(list(chain.from_iterable(found)), pa.string()).dictionary_encode()
+    codes, spelt = coded.indices.to_numpy(), coded.dictionary
+    bare = pc.utf8_lower(pc.utf8_ltrim_whitespace(spelt))
+    sign = pc.is_in(bare, value_set=pa.array(_SIGNS)).to_numpy(zero_copy_only=False)
+    opening = pc.is_in(spelt, value_set=pa.array([c for c in _SIGNS if c not in "+("]))
+    place = ~opening.to_numpy(zero_copy_only=False)[codes] & (np.arange(len(codes)) > first)
+    # A polynomial of the units' hashes; dividing by a power makes it the same at every place.
+    powers, inverse = (np.cumprod(np.full(len(codes) + 1, x, np.uint64))
+                       for x in (_FACTOR, pow(_FACTOR, -1, 1 << 64)))
+    sums = np.concatenate((np.zeros(1, np.uint64),
+                           np.cumsum(text_hashes(bare)[codes] * powers[:-1], dtype=np.uint64)))
+    word = ~sign[codes]
+    # Behind two zeros, so that the entry at the number of words so far is the last but one.
+    words = np.concatenate(([0, 0], np.flatnonzero(word)))
+    begin = np.maximum(first, words[np.cumsum(word) - word])
+    patterns = mixed((sums[:-1] - sums[begin]) * inverse[begin]).view(np.int64)
+    ends = np.cumsum(pc.utf8_length(spelt).to_numpy().astype(np.int64)[codes])
+    return patterns, np.flatnonzero(place), ends, starts
+
+
+def _patterns_before(texts: list[str], rows: np.ndarray, at: np.ndarray) -> tuple[
+        np.ndarray, np.ndarray]:
+    """The pattern before character ``at`` of text ``rows``, and whether there is any. An
+    identifier that begins inside a unit has the pattern before that unit, so every pattern is
+    one of those that ``_pattern_counts`` counts."""
+    patterns, places, ends, starts = _contexts(texts)
+    if not len(places):
+        return np.zeros(len(rows), np.int64), np.zeros(len(rows), bool)
+    before = np.concatenate(([0], ends))[starts[rows]]
+    unit = np.searchsorted(ends, before + at, side="right")
+    place = places[np.maximum(np.searchsorted(places, unit, side="right") - 1, 0)]
+    return patterns[place], (place >= starts[rows]) & (place <= unit)
 
 
 def _mentions(batches):
-    """Per text, its fixed spans, and every seed and likely identifier after two words."""
+    """Per text, its fixed spans, and every seed and likely identifier that has a context."""
     for batch in bounded(batches, "text"):
-        spans, rows, counts = [], [], []
-        for text in batch.column("text").to_pylist():
+        spans, rows, texts = [], [], batch.column("text").to_pylist()
+        for i, text in enumerate(texts):
             fixed = fixed_spans(text)
             spans.append([dict(zip(("kind", "start", "stop"), s)) for s in fixed])
             taken = sorted((start, stop) for _, start, stop in fixed)
             likely = [(-1, start, stop) for start, stop in _likely_spans(text)
                       if not _overlaps(taken, start, stop)]
-            before = len(rows)
-            for kind, start, stop in fixed + likely:
-                if found := _BEFORE.search(text, max(0, start - 80), start):
-                    rows.append((kind, start, stop, text[start:stop], found[1].lower(),
-                                 found[2].lower()))
-            counts.append(len(rows) - before)
-        kind, start, stop, entity, one, two = (list(c) for c in zip(*rows)) if rows else [[]] * 6
-        values = [pa.array(c, t) for c, t in (
+            rows += [(i, kind, start, stop, text[start:stop]) for kind, start, stop in fixed + likely]
+            if not fixed and not likely:
+                texts[i] = ""
+        row, kind, start, stop, entity = (list(c) for c in zip(*rows)) if rows else [[]] * 5
+        row = np.array(row, np.int64)
+        pattern, found = _patterns_before(texts, row, np.array(start, np.int64))
+        values = [pa.array(c, t).filter(pa.array(found)) for c, t in (
             (kind, pa.int32()), (start, pa.int32()), (stop, pa.int32()),
             (text_hashes(pa.array(entity, pa.string())).view(np.int64), pa.int64()),
-            (_pattern(one, two), pa.int64()))]
+            (pattern, pa.int64()))]
+        counts = np.bincount(row[found], minlength=len(texts))
         mentions = pa.ListArray.from_arrays(
             np.concatenate(([0], np.cumsum(counts))).astype(np.int32),
             pa.StructArray.from_arrays(values, fields=list(_MENTION)))
@@ -140,19 +187,14 @@ def _mentions(batches):
 
 
 def _pattern_counts(wanted: np.ndarray):
-    """How often each of the ``wanted`` (sorted) pairs of words occurs, whatever follows."""
+    """How often each of the ``wanted`` (sorted) patterns occurs, whatever follows."""
     def count(batches):
         total = np.zeros(len(wanted), np.int64)
         for batch in bounded(batches, "text"):
-            flat, starts = words(batch.column("text"))
-            hashes = text_hashes(flat)
-            pairs = mixed(mixed(hashes[:-1]) + hashes[1:]).view(np.int64)
-            inside = np.ones(len(pairs), bool)
-            ends = starts[1:-1]
-            inside[ends[(ends > 0) & (ends <= len(pairs))] - 1] = False
-            pairs = pairs[inside]
-            place = np.minimum(np.searchsorted(wanted, pairs), len(wanted) - 1)
-            total += np.bincount(place[wanted[place] == pairs], minlength=len(wanted))
+            patterns, places, _, _ = _contexts(batch.column("text").to_pylist())
+            patterns = patterns[places]
+            place = np.minimum(np.searchsorted(wanted, patterns), len(wanted) - 1)
+            total += np.bincount(place[wanted[place] == patterns], minlength=len(wanted))
         yield pa.RecordBatch.from_arrays([pa.array(wanted), pa.array(total)], ["pattern", "total"])
     return count
 

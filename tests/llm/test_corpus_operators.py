@@ -120,6 +120,29 @@ def test_context_reveals_personal_data(spark):
     assert masked[3].text.endswith(f"call [phone] {WORDS[3]}")
 
 
+def test_signs_and_labels_attached_to_personal_data_are_context(spark):
+    # Addresses made up for the test; the last of each form has no domain that a pattern accepts.
+    forms = ('{} <a href="mailto:{}">', "{} write to <{}>", "{} write to mail:{}")
+    rows = [(10 * f + i, form.format(" ".join(prose(i, 9)), f"p{i}@host{f}.org"))
+            for f, form in enumerate(forms) for i in range(6)]
+    rows += [(100 + f, form.format("so", f"p{f}@intranet")) for f, form in enumerate(forms)]
+    found = {r.doc_id: r for r in personal_data.personal_spans(frame(spark, rows)).collect()}
+    for doc_id, text in rows[-3:]:
+        start = text.index(f"p{doc_id - 100}@")
+        assert [tuple(s) for s in found[doc_id].spans] == [(0, start, start + 11)]
+
+
+def test_every_context_is_among_those_counted():
+    # Made-up text with identifiers after signs, inside words and at the beginning.
+    texts = ["", "a@b.org", "tel:+49 30 (0) 12", "Tel: +49 \u00fcber.x@y.org v1.2.3.4 -- ", "n\u00b0(030) 1"]
+    patterns, places, _, starts = personal_data._contexts(texts)
+    rows, at = zip(*((i, k) for i, text in enumerate(texts) for k, c in enumerate(text) if c != " "))
+    found, some = personal_data._patterns_before(texts, np.array(rows), np.array(at))
+    assert set(found[some]) <= set(patterns[places])
+    assert not some[0] and all(some[k] for k, (i, n) in enumerate(zip(rows, at)) if i > 1 and n > 4)
+    assert found[rows.index(2) + 4] != found[rows.index(2)]
+
+
 def test_pieces_are_the_best_and_decode_exactly():
     words = {w.encode(): i for i, w in enumerate((" a", "ab", "b", " ", "a", "abb", "c", "é"))}
     scores = np.array([-1.0, -2.5, -1.5, -2.0, -1.7, -3.2, -4.0, -1.0])
