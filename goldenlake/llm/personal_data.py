@@ -31,9 +31,9 @@ KINDS = ("email", "ip", "card", "phone")
 SURE = 0.8
 SEEDS = 5
 TURNS = 3
-# A pattern must introduce this share of all seeds at least, so there are no more of them than
-# its inverse, and their hashes can be broadcast.
-SEED_SHARE = 1e-6
+# Contexts are looked up in a bit map of this size before they are shuffled. It lets some others
+# through, more with many patterns, which the join on patterns then drops.
+FILTER_BITS = 1 << 25
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _LOCAL_SIGNS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
@@ -186,33 +186,42 @@ def _mentions(batches):
             ["doc_id", "fixed", "mentions"])
 
 
-def _pattern_counts(wanted: np.ndarray):
-    """How often each of the ``wanted`` (sorted) patterns occurs, whatever follows."""
+def _pattern_counts(bits: np.ndarray):
+    """How often each pattern occurs, whatever follows, of those whose bit is set."""
     def count(batches):
-        total = np.zeros(len(wanted), np.int64)
         for batch in bounded(batches, "text"):
             patterns, places, _, _ = _contexts(batch.column("text").to_pylist())
             patterns = patterns[places]
-            place = np.minimum(np.searchsorted(wanted, patterns), len(wanted) - 1)
-            total += np.bincount(place[wanted[place] == patterns], minlength=len(wanted))
-        yield pa.RecordBatch.from_arrays([pa.array(wanted), pa.array(total)], ["pattern", "total"])
+            bit = patterns & (FILTER_BITS - 1)
+            wanted = bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1
+            distinct, total = np.unique(patterns[wanted == 1], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(total)],
+                                             ["pattern", "total"])
     return count
 
 
+def _pattern_totals(docs: DataFrame, patterns: DataFrame) -> DataFrame:
+    """(pattern, total) for the distinct ``patterns``."""
+    bit = F.col("pattern").bitwiseAND(F.lit(FILTER_BITS - 1))
+    parts = patterns.groupBy(F.shiftright(bit, 6).alias("part")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(pattern & 63 as int))")).alias("bits")).toArrow()
+    bits = np.zeros(FILTER_BITS // 64, "<i8")
+    bits[parts["part"].to_numpy()] = parts["bits"].to_numpy()
+    counts = docs.select("text").mapInArrow(_pattern_counts(bits.view(np.uint8)),
+                                            "pattern long, total long")
+    return counts.groupBy("pattern").agg(F.sum("total").alias("total")).join(patterns, "pattern")
+
+
 def _sure_entities(docs: DataFrame, mentions: DataFrame) -> DataFrame:
     """(entity, kind) of identifiers that only their patterns give away."""
     edges = stored(mentions.groupBy("pattern", "entity", "kind").agg(
         F.count(F.lit(1)).alias("n")), "pattern-graph")
     seeds = edges.where(F.col("kind") >= 0)
-    least = F.greatest(F.lit(SEEDS), F.ceil(seeds.agg(F.count(F.lit(1))).scalar() * SEED_SHARE))
-    patterns = (seeds.groupBy("pattern", "kind").agg(F.count(F.lit(1)).alias("seeds"))
-                .where(F.col("seeds") >= least).select("pattern").distinct())
-    wanted = np.sort(patterns.toArrow()["pattern"].to_numpy())
-    if not len(wanted):
+    patterns = stored(seeds.groupBy("pattern", "kind").agg(F.count(F.lit(1)).alias("seeds"))
+                      .where(F.col("seeds") >= SEEDS).select("pattern").distinct(), "patterns")
+    if patterns.isEmpty():
         return edges.where(F.lit(False)).select("entity", "kind")
-    totals = stored(docs.select("text").mapInArrow(
-        _pattern_counts(wanted), "pattern long, total long")
-        .groupBy("pattern").agg(F.sum("total").alias("total")), "pattern-totals")
+    totals = stored(_pattern_totals(docs, patterns), "pattern-totals")
     graph = stored(edges.join(totals, "pattern"), "pattern-edges")
     sure = graph.where(F.col("kind") >= 0).select("entity", "kind").distinct().withColumn(
         "score", F.lit(1.0))

@@ -143,6 +143,18 @@ def test_every_context_is_among_those_counted():
     assert found[rows.index(2) + 4] != found[rows.index(2)]
 
 
+def test_five_seeds_make_a_pattern_in_a_large_corpus(spark):
+    # Invented numbers: 6 million different seeds elsewhere must not raise what a pattern needs.
+    seeds = spark.range(6_000_000).selectExpr("id pattern", "id entity", "3 kind")
+    text = "please call +1 555 0100 000 "
+    (pattern,), _ = personal_data._patterns_before([text], np.array([0]), np.array([12]))
+    few = spark.range(5).selectExpr(f"{pattern}L pattern", "-id - 1 entity", "3 kind")
+    new = spark.range(1).selectExpr(f"{pattern}L pattern", "-9L entity", "-1 kind")
+    mentions = seeds.union(few).union(new)
+    docs = frame(spark, [(i, text) for i in range(6)])
+    assert [tuple(r) for r in personal_data._sure_entities(docs, mentions).collect()] == [(-9, 3)]
+
+
 def test_pieces_are_the_best_and_decode_exactly():
     words = {w.encode(): i for i, w in enumerate((" a", "ab", "b", " ", "a", "abb", "c", "é"))}
     scores = np.array([-1.0, -2.5, -1.5, -2.0, -1.7, -3.2, -4.0, -1.0])
