@@ -5,7 +5,8 @@ two words before a seed, with the signs after each, are a lexical pattern, and p
 introduce form a graph. Spark scores it in turns: a pattern is as sure of a kind as the
 identifiers it introduces, out of all places where its words occur; an identifier is as sure as
 its patterns together. Identifiers that no fixed pattern accepts, such as a phone number without
-a country code, are found when sure patterns introduce them.
+a country code, are found when sure patterns introduce them. Those found make further patterns
+sure in the next turn, until a turn changes nothing.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from goldenlake.llm.arrays import bounded, mixed, text_hashes
@@ -30,7 +31,9 @@ from goldenlake.sources.tables import read_table
 KINDS = ("email", "ip", "card", "phone")
 SURE = 0.8
 SEEDS = 5
-TURNS = 3
+# Scores of identifiers are whole numbers of this part of 1. They never fall from turn to turn, so
+# their sum tells when the turns are over.
+STEP = 1000
 # Contexts are looked up in a bit map of this size before they are shuffled. It lets some others
 # through, more with many patterns, which the join on patterns then drops.
 FILTER_BITS = 1 << 25
@@ -212,32 +215,47 @@ def _pattern_totals(docs: DataFrame, patterns: DataFrame) -> DataFrame:
     return counts.groupBy("pattern").agg(F.sum("total").alias("total")).join(patterns, "pattern")
 
 
+def _trust(members: DataFrame) -> DataFrame:
+    """(pattern, kind, trust) of patterns that introduce enough identifiers of some kind.
+    ``members``: pattern, kind, how many identifiers, their weight, and the pattern's total."""
+    most = F.max("members").over(Window.partitionBy("pattern"))
+    return (members.groupBy("pattern", "kind").agg(
+        F.sum("members").alias("members"),
+        F.least(F.lit(1 - 1e-9), F.sum("weight") / F.max("total")).alias("trust"))
+        .withColumn("most", most).where(F.col("most") >= SEEDS).select("pattern", "kind", "trust"))
+
+
 def _sure_entities(docs: DataFrame, mentions: DataFrame) -> DataFrame:
     """(entity, kind) of identifiers that only their patterns give away."""
     edges = stored(mentions.groupBy("pattern", "entity", "kind").agg(
         F.count(F.lit(1)).alias("n")), "pattern-graph")
-    seeds = edges.where(F.col("kind") >= 0)
-    patterns = stored(seeds.groupBy("pattern", "kind").agg(F.count(F.lit(1)).alias("seeds"))
-                      .where(F.col("seeds") >= SEEDS).select("pattern").distinct(), "patterns")
+    # Only these can ever have enough identifiers, whichever of them turn out to be sure.
+    patterns = stored(edges.groupBy("pattern").agg(F.count(F.lit(1)).alias("members"))
+                      .where(F.col("members") >= SEEDS).select("pattern"), "patterns")
     if patterns.isEmpty():
         return edges.where(F.lit(False)).select("entity", "kind")
     totals = stored(_pattern_totals(docs, patterns), "pattern-totals")
-    graph = stored(edges.join(totals, "pattern"), "pattern-edges")
-    sure = graph.where(F.col("kind") >= 0).select("entity", "kind").distinct().withColumn(
-        "score", F.lit(1.0))
-    unknown = graph.where(F.col("kind") < 0).select("pattern", "entity").distinct()
-    for _ in range(TURNS):
-        scores = (graph.select("pattern", "entity", "n", "total").join(sure, "entity")
-                  .groupBy("pattern", "kind").agg(
-                      F.least(F.lit(1 - 1e-9), F.sum(F.col("n") * F.col("score"))
-                              / F.max("total")).alias("trust")))
-        found = (unknown.join(scores, "pattern").groupBy("entity", "kind").agg(
-            (1 - F.exp(F.sum(F.log(1 - F.col("trust"))))).alias("score")))
-        sure = stored(sure.where(F.col("score") == 1).unionByName(
-            found.where(F.col("score") >= SURE)), "entity-scores")
-    best = sure.where(F.col("score") < 1).groupBy("entity").agg(
+    unknown = stored(edges.where(F.col("kind") < 0).drop("kind").join(totals, "pattern"),
+                     "pattern-edges")
+
+    def members(graph: DataFrame, weight: Column) -> DataFrame:
+        return graph.groupBy("pattern", "kind").agg(
+            F.count(F.lit(1)).alias("members"), F.sum(weight).alias("weight"),
+            F.max("total").alias("total"))
+
+    seeds = stored(members(edges.where(F.col("kind") >= 0).join(totals, "pattern"), F.col("n")),
+                   "seed-patterns")
+    known, reached, last = seeds, 0, -1
+    while reached > last:
+        score = 1 - F.exp(F.sum(F.log(1 - F.col("trust"))))
+        sure = stored(unknown.join(_trust(known), "pattern").groupBy("entity", "kind").agg(
+            F.floor(score * STEP + 1e-6).alias("score")).where(F.col("score") >= SURE * STEP),
+            "entity-scores")
+        last, reached = reached, sure.agg(F.coalesce(F.sum("score"), F.lit(0))).first()[0]
+        known = seeds.unionByName(members(unknown.join(sure, "entity"),
+                                          F.col("n") * F.col("score") / STEP))
+    return sure.groupBy("entity").agg(
         F.max_by("kind", F.struct("score", -F.col("kind"))).alias("kind"))
-    return best
 
 
 def personal_spans(docs: DataFrame) -> DataFrame:

@@ -155,6 +155,17 @@ def test_five_seeds_make_a_pattern_in_a_large_corpus(spark):
     assert [tuple(r) for r in personal_data._sure_entities(docs, mentions).collect()] == [(-9, 3)]
 
 
+def test_identifiers_found_by_context_reveal_others(spark):
+    # Invented numbers. Each pair of words mostly introduces numbers of one group, and once each
+    # of the next; only the first group has country codes.
+    groups = [[f"{'+1 ' * (g == 0)}555 01{g}0 {i:03d}" for i in range(6)] for g in range(6)]
+    texts = [f"{WORDS[g]} {WORDS[g + 9]} {number} so" for g in range(5)
+             for number in groups[g] * 20 + groups[g + 1]]
+    docs = frame(spark, list(enumerate(texts)))
+    found = personal_data.personal_spans(docs).collect()
+    assert len(found) == len(texts) and all([s.kind for s in r.spans] == [3] for r in found)
+
+
 def test_pieces_are_the_best_and_decode_exactly():
     words = {w.encode(): i for i, w in enumerate((" a", "ab", "b", " ", "a", "abb", "c", "é"))}
     scores = np.array([-1.0, -2.5, -1.5, -2.0, -1.7, -3.2, -4.0, -1.0])
