@@ -1,13 +1,13 @@
 """URL filter: rules first, then the ratio of two character language models.
 
 URLs that a rule allows or blocks teach a model of accepted and one of rejected URLs. Both are
-Markov models of variable order: the chance of a character after the two before it is blended
-with the chance after one and after none, each by how much was seen of its context. The score
-of a URL is the difference of the two log-likelihoods divided by its length. Every fourth URL
+Markov models of variable order: the chance of a character after the five before it is blended
+with the chances after four and fewer, down to none, each by how much was seen of its context. The
+score of a URL is the difference of the two log-likelihoods divided by its length. Every fourth URL
 under a rule is kept out of the models and sets the score from which others are allowed.
 
-URLs are spelt with a fixed alphabet, so a model has a row for each of its three-character
-sequences and no more, whatever the number of URLs. Everything is built-in functions.
+The models have a row for each sequence of six characters that occurs in the URLs, in any script,
+so they learn more from more URLs. Everything is built-in functions.
 """
 
 from __future__ import annotations
@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 from goldenlake.session import stored
 from goldenlake.sources.tables import read_table
 
-# What a URL is spelt with. Capitals count as small letters; 0 stands for any other character.
-ALPHABET = "abcdefghijklmnopqrstuvwxyz0123456789./:-_?=&#%+~@"
-SIGNS = len(ALPHABET) + 1
+# The longest sequences of characters in the models, and what stands before the first character.
+LONGEST, BLANK = 6, "\0"
 # Scores are told apart to a hundredth, and those beyond ten are counted at ten.
 STEP, FURTHEST = 100, 1000
 
@@ -64,54 +63,48 @@ def longest_rule(rules: Sequence[Rule]) -> Column:
     return found
 
 
-def _triples(url: str) -> Column:
-    """The number of every three-character sequence of a URL; the first begin with blanks."""
-    codes = F.concat(F.array(F.lit(0), F.lit(0)), F.transform(
-        F.filter(F.split(F.lower(url), ""), lambda c: c != ""),
-        lambda c: F.instr(F.lit(ALPHABET), c)))
-    return F.zip_with(
-        codes, F.zip_with(F.slice(codes, 2, F.size(codes)), F.slice(codes, 3, F.size(codes)),
-                          lambda b, c: b * SIGNS + c),
-        lambda a, bc: a * SIGNS * SIGNS + bc)
+def _runs(url: str) -> Column:
+    """Every character of a URL, in small letters, behind the five before it."""
+    return F.regexp_extract_all(F.concat(F.lit(BLANK * (LONGEST - 1)), F.lower(url)),
+                                F.lit(f"(?s)(?=(.{{{LONGEST}}}))."), F.lit(1))
 
 
 def language_models(urls: DataFrame) -> DataFrame:
-    """(triple, ratio) for every possible triple: how much likelier its last character is among
-    accepted than among rejected URLs, as a difference of logarithms. ``urls`` has ``url`` and
-    the boolean ``accept``. Without examples all ratios are 0."""
-    seen = (urls.select("accept", F.explode(_triples("url")).alias("triple"))
-            .where(F.col("triple").isNotNull())
-            .groupBy("accept", "triple").agg(F.count(F.lit(1)).alias("n")))
-    triple = F.floor(F.col("id") / 2).cast("int")
-    every = urls.sparkSession.range(2 * SIGNS ** 3).select(
-        (F.col("id") % 2 == 0).alias("accept"), triple.alias("triple"))
-    table = every.join(seen, ["accept", "triple"], "left").select(
-        "accept", "triple", F.coalesce("n", F.lit(0)).alias("n"),
-        F.floor(F.col("triple") / SIGNS).alias("ab"),
-        (F.col("triple") % (SIGNS * SIGNS)).alias("bc"), (F.col("triple") % SIGNS).alias("c"))
-    # For each context: how often it was seen, and how many different characters followed.
-    two = Window.partitionBy("accept", "ab")
-    table = table.withColumns({"n_ab": F.sum("n").over(two),
-                               "kinds_ab": F.sum(F.signum("n")).over(two)})
-    shorter = table.groupBy("accept", "bc", "c").agg(F.sum("n").alias("n_bc"))
-    one = Window.partitionBy("accept", F.floor(F.col("bc") / SIGNS))
-    shorter = shorter.withColumns({
-        "n_b": F.sum("n_bc").over(one), "kinds_b": F.sum(F.signum("n_bc")).over(one),
-        "n_c": F.sum("n_bc").over(Window.partitionBy("accept", "c")),
-        "n_all": F.sum("n_bc").over(Window.partitionBy("accept"))}).drop("c")
-    chance = (F.col("n_c") + 1) / (F.col("n_all") + SIGNS)
-    for seen_here, context, kinds in (("n_bc", "n_b", "kinds_b"), ("n", "n_ab", "kinds_ab")):
-        weight = F.col(kinds) + 1
-        chance = (F.col(seen_here) + weight * chance) / (F.col(context) + weight)
-    ratio = F.sum(F.when(F.col("accept"), F.log(chance)).otherwise(-F.log(chance)))
-    return table.join(shorter, ["accept", "bc"]).groupBy("triple").agg(ratio.alias("ratio"))
+    """(run, ratio) for every run of characters in ``urls``: how much likelier its last character
+    is among accepted than among rejected URLs, as a difference of logarithms. ``urls`` has
+    ``url`` and the boolean ``accept``, null for those that are no examples. Without examples all
+    ratios are 0."""
+    seen = stored(urls.select("accept", F.explode(_runs("url")).alias("run")).groupBy("run").agg(
+        F.count_if("accept").alias("good"), F.count_if(~F.col("accept")).alias("bad")), "url-runs")
+    # Shorter runs count once per character before them. What one frequent string shows would
+    # otherwise weigh again at every length.
+    levels = [seen]
+    for length in range(LONGEST - 1, 0, -1):
+        levels.append(levels[-1].groupBy(F.substring("run", 2, length).alias("run")).agg(
+            F.sum(F.signum("good")).alias("good"), F.sum(F.signum("bad")).alias("bad")))
+    chances = None
+    for length, counts in enumerate(reversed(levels), 1):
+        # For each context: how often it was seen, and how many different characters followed.
+        context = Window.partitionBy(F.substring("run", 1, length - 1))
+        counts = counts.select("run", *[c for side in ("good", "bad") for c in (
+            side, F.sum(side).over(context).alias(f"{side}_all"),
+            (F.sum(F.signum(side)).over(context) + 1).alias(f"{side}_weight"))])
+        if chances is None:
+            counts = counts.withColumns({"good_chance": F.lit(0.01), "bad_chance": F.lit(0.01)})
+        else:
+            counts = counts.withColumn("shorter", F.substring("run", 2, length - 1)).join(
+                chances.withColumnRenamed("run", "shorter"), "shorter")
+        chances = counts.select("run", *[
+            ((F.col(side) + F.col(f"{side}_weight") * F.col(f"{side}_chance"))
+             / (F.col(f"{side}_all") + F.col(f"{side}_weight"))).alias(f"{side}_chance")
+            for side in ("good", "bad")])
+    return chances.select("run", (F.log("good_chance") - F.log("bad_chance")).alias("ratio"))
 
 
 def _scores(urls: DataFrame, models: DataFrame) -> DataFrame:
-    """``urls`` (distinct url) with ``score``, the mean ratio over the URL's characters. The
-    models are broadcast: they have ``SIGNS`` ** 3 rows."""
-    return (urls.select("url", F.explode(_triples("url")).alias("triple"))
-            .join(F.broadcast(models), "triple").groupBy("url").agg(F.avg("ratio").alias("score")))
+    """(number, score) of ``urls`` (number, url): the mean ratio over the URL's characters."""
+    return (urls.select("number", F.explode(_runs("url")).alias("run"))
+            .join(models, "run").groupBy("number").agg(F.avg("ratio").alias("score")))
 
 
 def _calibrated(scores: DataFrame) -> DataFrame:
@@ -125,8 +118,12 @@ def _calibrated(scores: DataFrame) -> DataFrame:
     right = (F.coalesce(F.sum("bad").over(below), F.lit(0)) / F.greatest(
         F.sum("bad").over(whole), F.lit(1)) + 1 - F.coalesce(F.sum("good").over(below), F.lit(0))
         / F.greatest(F.sum("good").over(whole), F.lit(1)))
-    # Halfway to the scores below, so that neither side has all the room between them.
-    between = (F.col("bin") + F.coalesce(F.lag("bin").over(Window.orderBy("bin")) + 1, "bin")) / 2
+    # 0 if it lies between the scores of both sides: strings that no example has pull new URLs
+    # towards it, so a cut further off would put them all on one side. Else halfway to the scores
+    # below, so that neither side has all the room between them.
+    lower = F.coalesce(F.lag("bin").over(Window.orderBy("bin")) + 1, "bin")
+    between = F.when((lower <= 0) & (F.col("bin") >= 0), F.lit(0.0)).otherwise(
+        (F.col("bin") + lower) / 2)
     return bins.select(between.alias("cut"), right.alias("right")).agg(
         (F.max_by("cut", F.struct("right", -F.abs("cut"))) / STEP).alias("cut"))
 
@@ -143,12 +140,13 @@ def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
                          F.coalesce(F.col(url_col), F.lit("")).alias("url"))
     host, path = url_parts("url")
     urls = stored(pages.select("url").distinct().withColumns({"host": host, "path": path})
-                  .withColumn("found", longest_rule(rules)), "urls")
-    known = urls.where(F.col("found").isNotNull()).select(
-        "url", (F.col("found.verdict") == "allow").alias("accept"))
+                  .withColumns({"found": longest_rule(rules),
+                                "number": F.monotonically_increasing_id()}), "urls")
     kept_out = F.pmod(F.xxhash64("url"), F.lit(4)) == 0
-    models = stored(language_models(known.where(~kept_out)), "url-models")
-    scored = stored(urls.join(_scores(urls, models), "url", "left"), "url-scores")
+    examples = urls.select("url", F.when(
+        ~kept_out, F.col("found.verdict") == "allow").alias("accept"))
+    models = stored(language_models(examples), "url-models")
+    scored = stored(urls.join(_scores(urls, models), "number", "left"), "url-scores")
     cut = _calibrated(scored.where(F.col("found").isNotNull() & kept_out & F.col(
         "score").isNotNull()).select((F.col("found.verdict") == "allow").alias("accept"), "score"))
     allowed = F.coalesce(F.col("score"), F.lit(float("inf"))) >= F.coalesce(

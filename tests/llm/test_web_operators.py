@@ -29,6 +29,19 @@ def test_url_verdicts(spark):
     assert url_filter.judge_urls(pages.limit(0)).count() == 0
 
 
+def test_urls_are_told_apart_by_long_strings_and_any_script(spark):
+    # All three-letter sequences of the first two words on either side are the same.
+    words = {"allow": ("kaxxlo", "mixxne", "книга"), "block": ("kaxxne", "mixxlo", "слоты")}
+    rules = [url_filter.Rule(f"{verdict}.com", "/", verdict) for verdict in words]
+    rows = [(f"{verdict} {word} {i}", f"http://{verdict}.com/{i}/{word}")
+            for verdict in words for word in words[verdict] for i in range(40)]
+    rows += [(word, f"http://shop.net/{word}") for verdict in words for word in words[verdict]]
+    pages = spark.createDataFrame(rows, "page_id string, url string")
+    score = {r.page_id: r.score for r in url_filter.judge_urls(pages, rules=rules).collect()}
+    for good, bad in (("kaxxlo", "kaxxne"), ("mixxne", "mixxlo"), ("книга", "слоты")):
+        assert score[good] > score[bad] + 0.05
+
+
 def test_archives_round_trip(spark, scratch):
     page = "<p>größe</p>" * 200
     rows = [(1, "http://a/ü b\r\nX: y", page), (2, None, page), (5, "http://b", page), (3, "u", None),
