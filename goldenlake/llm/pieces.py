@@ -27,6 +27,8 @@ from goldenlake.sources.tables import read_table
 MARKER = "▁"
 MODEL = "piece_bpe_32k.model"
 KNOWN = 400_000
+# Added to each rank, which flattens the frequencies of the first few pieces.
+FIRST_RANK = 10
 
 
 @dataclass(frozen=True)
@@ -79,9 +81,18 @@ def double_array(words: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.nd
     return base, check, at
 
 
+def rank_scores(ranks: np.ndarray) -> np.ndarray:
+    """Log probabilities of pieces that are known by their ranks only, largest first. Merges are
+    listed from the most frequent on, so by Zipf's law a piece is as likely as 1 / its rank."""
+    place = np.empty(len(ranks))
+    place[np.argsort(-ranks, kind="stable")] = np.arange(len(ranks)) + FIRST_RANK
+    return -np.log(place) - np.log((1 / place).sum())
+
+
 def load_pieces(model: str | bytes) -> PieceModel:
-    """Read a SentencePiece model, given as a path or as its content. Its pieces need scores and
-    byte fallback; control and unused pieces are never produced."""
+    """Read a SentencePiece model, given as a path or as its content. Its pieces need byte
+    fallback; control and unused pieces are never produced. Scores that are all whole numbers are
+    the merge ranks of a BPE vocabulary, and become log scores first."""
     source = SentencePieceProcessor(**{"model_proto" if isinstance(model, bytes) else
                                        "model_file": model})
     pieces, words, byte_ids = [], {}, np.zeros(256, np.int32)
@@ -97,7 +108,10 @@ def load_pieces(model: str | bytes) -> PieceModel:
             pieces.append(piece.replace(MARKER, " ").encode())
             words[pieces[-1]] = number
             scores[number] = source.get_score(number)
-    known = scores[list(words.values())] if words else np.zeros(1)
+    held = list(words.values())
+    if (scores[held] == np.round(scores[held])).all():
+        scores[held] = rank_scores(scores[held])
+    known = scores[held] if words else np.zeros(1)
     return PieceModel(pieces, byte_ids, *double_array(words), scores, known.min() - 10)
 
 
