@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 # Text values that mean "missing" in the zone feeds; compared exactly (case matters).
 MISSING_TOKENS = ("", "N/A", "n/a", "NA", "NULL", "null", "NaN", "nan", "None")
 
+# ``normalize`` of a column ``{c}`` in DuckDB's SQL.
+NORMALIZED_SQL = (
+    "coalesce(trim(regexp_replace(regexp_replace(lower({c}), '[^\\p{{L}}\\p{{N}}\\s]', '', 'g'),"
+    " '\\s+', ' ', 'g')), '')")
+
 # Separator between the normalised fields of a match key.
 KEY_SEPARATOR = "|"
 

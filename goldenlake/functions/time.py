@@ -24,12 +24,10 @@ def ntz_literal(value: str | dt.date | dt.datetime) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
-def seconds_since_epoch(col: Column | str) -> Column:
-    """Seconds since 1970-01-01 00:00:00 of a TIMESTAMP_NTZ to the microsecond, independent of
-    any zone, as an exact decimal."""
+def microseconds(col: Column | str) -> Column:
+    """Whole microseconds since 1970-01-01 00:00:00 of a TIMESTAMP_NTZ, independent of any zone."""
     c = F.col(col) if isinstance(col, str) else col
-    since = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), c)
-    return since.cast("decimal(20,0)") / F.lit(1_000_000)
+    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), c)
 
 
 def to_seconds(value: int | float | dt.timedelta) -> Decimal:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from goldenlake.functions.numeric import exact_mean_double, rounded_mean
-from goldenlake.functions.time import seconds_since_epoch
+from goldenlake.functions.time import microseconds
 
 
 def value_stats(value: str, scale: int = 2) -> list[Column]:
@@ -91,30 +91,39 @@ def top_k_by(rows: DataFrame, order: Sequence[Column], k: int,
                       "*")
 
 
-def events_window_stats(events: DataFrame, readings: DataFrame, key: str, event_time: str,
-                        reading_time: str, value: str, window_seconds: Decimal | int) -> DataFrame:
-    """For each event row: readings of the same key with non-null value in
-    ``[event_time, event_time + window)``, their count, maximum and mean.
+def readings_around(events: DataFrame, readings: DataFrame, key: str, event_time: str,
+                    reading_time: str, value: str, before: Decimal | int,
+                    after: Decimal | int) -> DataFrame:
+    """Every distinct (key, event_time) of ``events`` with each reading of that key from ``before``
+    seconds earlier on until less than ``after`` seconds later: its time ``_rt`` and non-null value
+    ``_v``.
 
-    An interval join keyed on (key, time bucket): readings are bucketed by
-    ``floor(t / window)`` and each distinct event probes its own and the next bucket, so
-    the join is an equi-join whose groups hold at most two windows of one key's readings,
-    however skewed the keys are. Statistics are computed once per distinct (key, time)
-    and joined back to every event row, repeats included.
-    """
-    width = F.lit(window_seconds).cast("decimal(18,6)")
-    span = F.make_dt_interval(secs=width)
+    An equi-join on key and time bucket: buckets are as wide as the window, so an event looks
+    into two of them, and a group holds one bucket of one key's readings, however skewed the
+    keys are. Times are whole microseconds."""
+    start, end = -int(before * 1_000_000), int(after * 1_000_000)
+    width = end - start
     probes = (events.where(F.col(key).isNotNull() & F.col(event_time).isNotNull())
-              .select(key, event_time).distinct()
-              .withColumn("_b0", F.floor(seconds_since_epoch(event_time) / width))
-              .withColumn("_bucket", F.explode(F.array(F.col("_b0"), F.col("_b0") + 1)))
-              .drop("_b0"))
+              .select(key, event_time).distinct().withColumn("_at", microseconds(event_time)))
+    first = F.col("_at") + start
+    probes = probes.withColumn("_bucket", F.explode(F.array(
+        first - F.pmod(first, F.lit(width)), first - F.pmod(first, F.lit(width)) + width)))
     hits = (readings.where(F.col(value).isNotNull() & F.col(reading_time).isNotNull())
             .select(F.col(key), F.col(reading_time).alias("_rt"), F.col(value).alias("_v"))
-            .withColumn("_bucket", F.floor(seconds_since_epoch("_rt") / width)))
-    matched = (probes.join(hits, [key, "_bucket"], "inner")
-               .where((F.col("_rt") >= F.col(event_time))
-                      & (F.col("_rt") < F.col(event_time) + span)))
+            .withColumn("_then", microseconds("_rt"))
+            .withColumn("_bucket", F.col("_then") - F.pmod("_then", F.lit(width))))
+    apart = F.col("_then") - F.col("_at")
+    return probes.join(hits, [key, "_bucket"], "inner").where((apart >= start) & (apart < end))
+
+
+def events_window_stats(events: DataFrame, readings: DataFrame, key: str, event_time: str,
+                        reading_time: str, value: str, window_seconds: Decimal | int) -> DataFrame:
+    """For each event row: readings of the same key with non-null value in
+    ``[event_time, event_time + window)``, their count, maximum and mean. Statistics are
+    computed once per distinct (key, time) and joined back to every event row, repeats included.
+    """
+    matched = readings_around(events, readings, key, event_time, reading_time, value,
+                              Decimal(0), window_seconds)
     stats = matched.groupBy(key, event_time).agg(
         F.count(F.lit(1)).alias("_readings"),
         F.max("_v").alias("peak_glucose"),

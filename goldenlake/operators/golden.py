@@ -11,7 +11,7 @@ Order-dependent rules use the stored position of each record (``_source_file``,
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -141,6 +141,27 @@ def lineage_log(keyed: DataFrame, golden: DataFrame, rules: Mapping[str, str]) -
                     F.col("value").eqNullSafe(F.col("_w.winner")).alias("survived")))
 
 
+def merge_sources(keyed: DataFrame, golden: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Every record of the clusters of two or more with the cluster's surviving values as
+    ``_golden_<field>`` and ``agrees_on``, the names of ``fields`` in which it equals them (null
+    equals null)."""
+    merged = golden.where(F.col("source_count") > 1).select(
+        F.col(MATCH_KEY).alias("_golden_key"), "source_count",
+        *[F.col(field).alias(f"_golden_{field}") for field in fields])
+    agrees = [F.when(F.col(field).eqNullSafe(F.col(f"_golden_{field}")), F.lit(field)) for field in fields]
+    return (keyed.where(F.col(LONE_FILE).isNull())
+            .join(merged, F.col(MATCH_KEY) == F.col("_golden_key")).drop("_golden_key")
+            .withColumn("agrees_on", F.array_compact(F.array(*agrees))))
+
+
+def lineage_summary(sources: DataFrame, agreed: Mapping[str, str]) -> DataFrame:
+    """One row per cluster of ``merge_sources``: match_key, source_count and, for each entry of
+    ``agreed`` (field: name), the surviving value and the number of records that agree with it."""
+    return sources.groupBy(MATCH_KEY, "source_count").agg(*[column for field, name in agreed.items() for column in (
+        F.first(f"_golden_{field}").alias(field),
+        F.count_if(F.array_contains("agrees_on", field)).alias(name))])
+
+
 def completeness_score(fields: list[str]) -> Column:
     """100 * (non-null fields) / (number of fields), as DOUBLE."""
     filled = sum((F.col(f).isNotNull().cast("int") for f in fields), F.lit(0))

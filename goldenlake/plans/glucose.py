@@ -8,9 +8,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from goldenlake.functions.numeric import exact_mean_double
+from goldenlake.functions.text import NORMALIZED_SQL, normalize
 from goldenlake.functions.time import ntz_literal, to_seconds
 from goldenlake.operators import analytics as A
 from goldenlake.operators.approx import approx_quantiles
+from goldenlake.operators.episodes import episodes
+from goldenlake.operators.quantiles import exact_quantiles
 from goldenlake.session import new_run_dir
 from goldenlake.sources.tables import read_table
 
@@ -91,6 +95,39 @@ SELECT patientid, timeof, glucosevaluemgdl, transmitter_id, uploaded_at FROM (
   FROM cgm_readings WHERE timeof IS NOT NULL) WHERE rn = 1
 """
 
+LOW_EPISODES_SQL = f"""
+WITH r AS (SELECT * FROM ({FIRST_UPLOADED_READINGS_SQL}) WHERE glucosevaluemgdl IS NOT NULL),
+s AS (SELECT *, glucosevaluemgdl < 70 AS low, coalesce(
+    NOT (lag(glucosevaluemgdl) OVER p < 70) OR timeof - lag(timeof) OVER p > INTERVAL 15 MINUTE, true) AS opens
+  FROM r WINDOW p AS (PARTITION BY patientid ORDER BY timeof)),
+n AS (SELECT *, sum(opens::INT) OVER (PARTITION BY patientid ORDER BY timeof) AS run FROM s)
+SELECT patientid, min(timeof) AS started_at, max(timeof) AS ended_at, count(*) AS readings,
+  min(glucosevaluemgdl) AS lowest
+FROM n WHERE low GROUP BY patientid, run HAVING max(timeof) - min(timeof) >= INTERVAL 15 MINUTE
+"""
+
+FOOD_RESPONSE_SQL = f"""
+WITH r AS (SELECT * FROM ({FIRST_UPLOADED_READINGS_SQL}) WHERE glucosevaluemgdl IS NOT NULL),
+m AS (SELECT *, row_number() OVER () AS meal, {NORMALIZED_SQL.format(c='logged_food')} AS food
+      FROM (SELECT DISTINCT * FROM food_log) WHERE logged_food IS NOT NULL),
+b AS (SELECT m.meal, arg_max(r.glucosevaluemgdl, r.timeof) AS baseline FROM m JOIN r
+      ON r.patientid = m.patientid AND r.timeof >= m.timeof - INTERVAL 30 MINUTE AND r.timeof < m.timeof
+      GROUP BY m.meal),
+p AS (SELECT m.meal, max(r.glucosevaluemgdl) AS peak FROM m JOIN r
+      ON r.patientid = m.patientid AND r.timeof >= m.timeof AND r.timeof < m.timeof + INTERVAL 2 HOUR
+      GROUP BY m.meal)
+SELECT food, count(*) AS meals, count(peak - baseline) AS measured,
+  CAST(sum(peak - baseline) AS DOUBLE) / nullif(count(peak - baseline), 0) AS mean_rise
+FROM m LEFT JOIN b USING (meal) LEFT JOIN p USING (meal) WHERE food <> '' GROUP BY food
+"""
+
+HOURLY_PROFILE_SQL = f"""
+SELECT patientid, CAST(hour(timeof) AS INTEGER) AS hour, count(DISTINCT CAST(timeof AS DATE)) AS days,
+  count(*) AS readings, {', '.join(
+    f"quantile_cont(CAST(glucosevaluemgdl AS DOUBLE), {share / 100}) AS p{share:02d}" for share in (5, 25, 50, 75, 95))}
+FROM ({FIRST_UPLOADED_READINGS_SQL}) WHERE glucosevaluemgdl IS NOT NULL GROUP BY ALL
+"""
+
 
 def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "cgm_readings")
@@ -192,6 +229,49 @@ def cgm_readings_dedup(spark: SparkSession, tables_dir: str,
     return spark.read.parquet(path)
 
 
+def _measured(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deduplicated readings that have a value."""
+    return first_uploaded_readings(_readings(spark, tables_dir)).where(F.col(VALUE).isNotNull())
+
+
+def glucose_low_episodes(spark: SparkSession, tables_dir: str, below: int = 70,
+                         lasting: dt.timedelta = dt.timedelta(minutes=15)) -> DataFrame:
+    """Each patient's episodes of glucose under ``below`` mg/dL: successive readings at most 15
+    minutes apart, the last one ``lasting`` or more after the first."""
+    found = episodes(_measured(spark, tables_dir), "patientid", "timeof", VALUE,
+                     F.col(VALUE) < below, dt.timedelta(minutes=15))
+    least = F.make_dt_interval(secs=F.lit(to_seconds(lasting)))
+    return found.where(F.col("ended_at") >= F.col("started_at") + least)
+
+
+def food_glucose_response(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average glucose rise after eating each food, highest first: from the last reading of the
+    half hour before a meal to the highest one of the two hours after it."""
+    meals = read_table(spark, tables_dir, "food_log").distinct().where(
+        F.col("logged_food").isNotNull()).withColumn("food", normalize("logged_food")).where("food <> ''")
+    around = A.readings_around(meals, _measured(spark, tables_dir), "patientid", "timeof", "timeof",
+                               VALUE, before=30 * 60, after=2 * 60 * 60)
+    earlier = F.col("_rt") < F.col("timeof")
+    rises = around.groupBy("patientid", "timeof").agg((
+        F.max(F.when(~earlier, F.col("_v"))) - F.max_by("_v", F.when(earlier, F.col("_rt")))).alias("rise"))
+    return (meals.join(rises, ["patientid", "timeof"], "left").groupBy("food").agg(
+        F.count(F.lit(1)).alias("meals"), F.count("rise").alias("measured"),
+        exact_mean_double(F.sum("rise"), F.count("rise")).alias("mean_rise"))
+        .orderBy(F.desc_nulls_last("mean_rise"), "food"))
+
+
+def glucose_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each patient's typical day: the spread of glucose in every hour, over all days."""
+    hour = ["patientid", "hour"]
+    readings = _measured(spark, tables_dir).withColumn("hour", F.hour("timeof"))
+    counts = readings.groupBy(*hour, VALUE).agg(F.count(F.lit(1)).alias("n"))
+    shares = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
+    days = readings.groupBy(*hour, F.to_date("timeof").alias("day")).agg(F.count(F.lit(1)).alias("n")) \
+        .groupBy(*hour).agg(F.count("day").alias("days"), F.sum("n").alias("readings"))
+    return days.join(exact_quantiles(counts, hour, VALUE, "n", shares), hour).select(
+        *hour, "days", "readings", *shares)
+
+
 def glucose_median_approx(spark: SparkSession, tables_dir: str,
                           accuracy: int = 10000) -> DataFrame:
     """Approximate median glucose per patient (an actual reading value)."""

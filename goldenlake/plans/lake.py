@@ -27,6 +27,7 @@ BRONZE_TRIPS = "bronze/yellow_tripdata"
 BRONZE_ZONES = "bronze/taxi_zones"
 # Default commit times of the three trip versions written by the jobs below.
 VERSION_TIMES = ("2024-03-01 00:00:00", "2024-03-02 00:00:00", "2024-03-03 00:00:00")
+LOAD_TIME = "2024-03-04 00:00:00"
 
 
 def _root(spark: SparkSession, lake_root: str | None) -> str:
@@ -36,8 +37,8 @@ def _root(spark: SparkSession, lake_root: str | None) -> str:
 def ingest_bronze(spark: SparkSession, tables_dir: str, lake_root: str,
                   snapshot_ts: str = VERSION_TIMES[0]) -> DataFrame:
     """Land trips and zone_lookup as version 0 of bronze tables, read them back and reconcile
-    row and column counts. If either table exists, nothing is written; both are committed only
-    after all rows are, so a landing that was stopped can be repeated."""
+    row and column counts. If either table exists, nothing is written. Both appear at the same
+    moment, so a landing that was stopped anywhere can be repeated."""
     for target in (BRONZE_TRIPS, BRONZE_ZONES):
         if lake.current_version(spark, f"{lake_root}/{target}") is not None:
             raise lake.TableExistsError(f"table {lake_root}/{target} already exists")
@@ -47,18 +48,13 @@ def ingest_bronze(spark: SparkSession, tables_dir: str, lake_root: str,
         df = read_table(spark, tables_dir, source, with_position=True)
         source_columns = len(df.columns) - 2
         path = f"{lake_root}/{target}"
-        version, commit = lake.stage_version(df, path, snapshot_ts, create=True)
-        staged.append((table_name, path, version, commit, source_columns))
-    for _, _, _, commit, _ in staged:
-        commit()
-    rows = []
-    for table_name, path, version, _, source_columns in staged:
-        written = lake.history(spark, path).where(F.col("version") == version) \
-            .select("row_count").first()[0]
-        back = lake.read_version(spark, path, version)
-        rows.append((table_name, version, written, back, source_columns))
+        staged.append((table_name, source_columns,
+                       lake.stage_version(df, path, snapshot_ts, create=True)))
+    lake.commit(spark, [table for _, _, table in staged], lake_root)
     result = None
-    for table_name, version, source_rows, back, source_columns in rows:
+    for table_name, source_columns, table in staged:
+        version, source_rows = table.version, table.written
+        back = lake.read_version(spark, table.path, version)
         r = back.agg(F.count(F.lit(1)).alias("table_rows")).select(
             F.lit(table_name).alias("table_name"), F.lit(version).cast("bigint").alias("version"),
             F.lit(source_rows).cast("bigint").alias("source_rows"),
@@ -128,6 +124,82 @@ def existing_trips(spark: SparkSession, tables_dir: str, lake_root: str | None,
     return path
 
 
+def load_waiting_trips(spark: SparkSession, tables_dir: str, lake_root: str,
+                       snapshot_ts: str = LOAD_TIME) -> DataFrame:
+    """Check the trips that aren't marked as processed, append them to the silver and the reject
+    table, and mark them in a new version of the trip table: target, rows_before, rows_added and
+    rows_after of both tables.
+
+    All three tables change at the same moment. A run that is stopped before has changed nothing,
+    and one that finds no trips waiting writes nothing, so runs can be repeated at any time. The
+    first run also loads the trips that are marked already."""
+    trips = f"{lake_root}/{BRONZE_TRIPS}"
+    current = lake.read_latest(spark, trips, with_position=True)
+    targets = {"cleaned": f"{lake_root}/{T.SILVER_CLEANED}",
+               "rejected": f"{lake_root}/{T.SILVER_REJECTED}"}
+
+    def staged(marked: bool) -> list[lake.Staged]:
+        checked = T.split_clean_rejected(T.flagged_rekeyed_trips(
+            spark, tables_dir, current.where(F.coalesce("processed", F.lit(False)) == marked)))
+        return [lake.stage_version(rows, path, snapshot_ts, create=marked, append=not marked)
+                for rows, path in zip(checked, targets.values())]
+
+    if lake.current_version(spark, targets["cleaned"]) is None:
+        for path in targets.values():
+            if lake.is_plain_table(spark, path):
+                raise lake.TableExistsError(f"{path} was written as a whole; load into another lake")
+        lake.commit(spark, staged(marked=True), lake_root)
+    added = dict.fromkeys(targets, 0)
+    if not current.where(~F.coalesce("processed", F.lit(False))).isEmpty():
+        loads = staged(marked=False)
+        marks = lake.stage_version(current.withColumn("processed", F.lit(True)), trips, snapshot_ts)
+        lake.commit(spark, [*loads, marks], lake_root)
+        added = {target: load.written for target, load in zip(targets, loads)}
+    counts = [lake.read_latest(spark, path).agg(F.count(F.lit(1)).alias("rows_after")).select(
+        F.lit(target).alias("target"), (F.col("rows_after") - added[target]).alias("rows_before"),
+        F.lit(added[target]).cast("long").alias("rows_added"), "rows_after")
+        for target, path in targets.items()]
+    return counts[0].unionByName(counts[1])
+
+
+def trips_incremental_load(spark: SparkSession, tables_dir: str,
+                           lake_root: str | None = None) -> DataFrame:
+    """Load the trips that are still to be processed. Where there is no lake yet, one is begun
+    whose first ten trips are processed."""
+    root = _root(spark, lake_root)
+    existing_trips(spark, tables_dir, root, VERSION_TIMES)
+    return load_waiting_trips(spark, tables_dir, root)
+
+
+def version_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows that occur more often in one of two tables than in the other: their columns,
+    ``change`` ("added" if ``after`` has more, else "removed") and ``copies``, the difference.
+    Columns that one table lacks are null there; nulls are equal. Each table is counted before
+    the counts meet, so repeated rows are moved once."""
+    columns = [*before.columns, *[c for c in after.columns if c not in before.columns]]
+
+    def counted(rows: DataFrame, sign: int) -> DataFrame:
+        return rows.groupBy(*rows.columns).agg((F.count(F.lit(1)) * sign).alias("_more"))
+
+    more = F.col("_more")
+    return (counted(before, -1).unionByName(counted(after, 1), allowMissingColumns=True)
+            .groupBy(*columns).agg(F.sum("_more").alias("_more")).where(more != 0)
+            .select(*columns, F.when(more > 0, "added").otherwise("removed").alias("change"),
+                    F.abs(more).alias("copies")))
+
+
+def trips_version_changes(spark: SparkSession, tables_dir: str, a: int = 1, b: int = 2,
+                          lake_root: str | None = None) -> DataFrame:
+    """The trips that changed from version ``a`` of the trip table to version ``b``."""
+    path = existing_trips(spark, tables_dir, lake_root, VERSION_TIMES)
+    before, after = (lake.read_version(spark, path, version) for version in (a, b))
+    columns = [*T.TRIP_COLUMNS, "processed"]
+    flag = F.lit(None).cast("boolean")
+    return version_changes(*[
+        (rows if "processed" in rows.columns else rows.withColumn("processed", flag)).select(*columns)
+        for rows in (before, after)])
+
+
 def trips_snapshot_history(spark: SparkSession, tables_dir: str, n: int = 3,
                            lake_root: str | None = None,
                            times: tuple[str, str, str] = VERSION_TIMES) -> DataFrame:

@@ -12,10 +12,13 @@ from goldenlake.functions.text import normalize
 from goldenlake.operators import approx as X
 from goldenlake.operators import golden as G
 from goldenlake.operators import quality as Q
+from goldenlake.operators.history import join_as_of
 from goldenlake.operators.profiling import observed_codes, profile_tables
-from goldenlake.plans.zones import (GOLDEN_ZONES_SQL, ZONE_ID_CROSSWALK_SQL, cleaned_zones,
-                                    golden_zones, zone_records)
+from goldenlake.operators.quantiles import exact_quantiles
+from goldenlake.plans.zones import (GOLDEN_ZONES_SQL, ZONE_ID_CROSSWALK_SQL, ZONE_MASTER_HISTORY_SQL,
+                                    cleaned_zones, golden_zones, zone_master_history, zone_records)
 from goldenlake.session import new_run_dir, stored
+from goldenlake.sources import lake
 from goldenlake.sources.tables import read_table
 
 TRIP_COLUMNS = (
@@ -23,6 +26,7 @@ TRIP_COLUMNS = (
     "trip_distance", "RatecodeID", "store_and_fwd_flag", "PULocationID", "DOLocationID",
     "payment_type", "fare_amount", "tip_amount", "tolls_amount", "total_amount",
     "congestion_surcharge", "Airport_fee")
+SILVER_CLEANED, SILVER_REJECTED = "silver/trips_cleaned", "silver/trips_rejected"
 ZONE_KEYS = {"as_pickup": "PULocationID", "as_dropoff": "DOLocationID"}
 # Quality rules in report order: rule name -> flag column.
 RULE_FLAGS = {"vendor": "vendor_ok", "pickup_zone": "pickup_zone_ok",
@@ -254,11 +258,14 @@ def trips_rekeyed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rekeyed_trips(_trips(spark, tables_dir), walk)
 
 
-def flagged_rekeyed_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Re-keyed trips with the rule flags; zone rules check golden ids."""
+def flagged_rekeyed_trips(spark: SparkSession, tables_dir: str,
+                          trips: DataFrame | None = None) -> DataFrame:
+    """Re-keyed ``trips`` (default: all of ``tables_dir``) with the rule flags; zone rules check
+    golden ids."""
     walk, golden = _crosswalk(spark, tables_dir)
     golden_ids = stored(golden.select("LocationID").distinct(), "golden-ids")
-    return flag_trips(rekeyed_trips(_trips(spark, tables_dir), walk),
+    trips = _trips(spark, tables_dir) if trips is None else trips
+    return flag_trips(rekeyed_trips(trips, walk),
                       _vendor_codes(spark, tables_dir), golden_ids, golden_ids, "LocationID")
 
 
@@ -274,12 +281,20 @@ def split_clean_rejected(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def trips_cleaned(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
     """Silver trips: re-keyed to golden zones and passing every rule. Writes them, and the rest
-    with the rules that each row failed, to ``silver/`` of the lake."""
+    with the rules that each row failed, to ``silver/`` of the lake. Each trip is written once;
+    the trips are read twice instead, as the joins with the small zone tables cost little."""
     root = _lake(spark, lake_root)
-    clean, rejected = split_clean_rejected(stored(
-        flagged_rekeyed_trips(spark, tables_dir), "flagged-trips"))
-    _write(rejected, root, "silver/trips_rejected")
-    return _write(clean, root, "silver/trips_cleaned")
+    clean, rejected = split_clean_rejected(flagged_rekeyed_trips(spark, tables_dir))
+    _write(rejected, root, SILVER_REJECTED)
+    return _write(clean, root, SILVER_CLEANED)
+
+
+def silver_trips(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """The trips that pass every rule: those loaded into the lake step by step, if it has any,
+    else computed from the raw tables without being written."""
+    if lake_root and lake.current_version(spark, f"{lake_root}/{SILVER_CLEANED}") is not None:
+        return lake.read_latest(spark, f"{lake_root}/{SILVER_CLEANED}")
+    return split_clean_rejected(flagged_rekeyed_trips(spark, tables_dir))[0]
 
 
 def trips_rejected(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -292,7 +307,7 @@ def trips_dedup_silver(spark: SparkSession, tables_dir: str,
     """Silver trips with equal rows collapsed to one and counted in ``copies``, so that gold
     figures can be given with and without repeated submissions. Written to the lake."""
     root = _lake(spark, lake_root)
-    distinct = trips_cleaned(spark, tables_dir, root).groupBy(*TRIP_COLUMNS).agg(
+    distinct = silver_trips(spark, tables_dir, lake_root).groupBy(*TRIP_COLUMNS).agg(
         F.count(F.lit(1)).alias("copies"))
     return _write(distinct, root, "silver/trips_distinct")
 
@@ -327,10 +342,9 @@ def write_daily_metrics(spark: SparkSession, lake_root: str) -> DataFrame:
 
 def daily_metrics(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
     """Gold: trips, total and average fare per pickup date of the silver trips, written to the
-    lake with the silver trips themselves."""
-    root = _lake(spark, lake_root)
-    trips_cleaned(spark, tables_dir, root)
-    return write_daily_metrics(spark, root)
+    lake."""
+    return _write(daily_metrics_from(silver_trips(spark, tables_dir, lake_root)),
+                  _lake(spark, lake_root), "gold/daily_metrics")
 
 
 def zone_analytics_from(clean: DataFrame, zones: DataFrame) -> DataFrame:
@@ -361,11 +375,10 @@ def write_zone_analytics(spark: SparkSession, lake_root: str) -> DataFrame:
 
 def zone_analytics(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
     """Gold: pickups, drop-offs and pickup fares per golden zone, zeros for unused zones.
-    Written to the lake with the silver tables that it is made from."""
-    root = _lake(spark, lake_root)
-    zones_standardized(spark, tables_dir, root)
-    trips_cleaned(spark, tables_dir, root)
-    return write_zone_analytics(spark, root)
+    Written to the lake."""
+    _, golden = golden_zones(spark, tables_dir)
+    gold = zone_analytics_from(silver_trips(spark, tables_dir, lake_root), standardized_zones(golden))
+    return _write(gold, _lake(spark, lake_root), "gold/zone_analytics")
 
 
 def master_codes_from(trips: DataFrame, codes: DataFrame) -> DataFrame:
@@ -395,8 +408,8 @@ def master_code_tables(spark: SparkSession, tables_dir: str,
 
 def borough_trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver trips rolled up to the normalised borough of their golden zones."""
-    clean = trips_cleaned(spark, tables_dir)
-    zones = zones_standardized(spark, tables_dir)
+    clean = silver_trips(spark, tables_dir)
+    zones = standardized_zones(golden_zones(spark, tables_dir)[1])
     borough_of = zones.groupBy("location_id").agg(
         F.min(normalize("borough")).alias("borough"))
     roles = clean.select(F.explode(F.array(
@@ -412,6 +425,36 @@ def borough_trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.sum("fare"), F.lit(0.0)).alias("pickup_fare"))
 
 
+def trips_zone_at_pickup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every trip with its pickup zone's details as they were at pickup time, so past reports stay
+    the same when zones change. Zone ids are the trips' own."""
+    periods = stored(zone_master_history(spark, tables_dir), "zone-history")
+    return join_as_of(_trips(spark, tables_dir).select(*TRIP_COLUMNS), periods, "PULocationID",
+                      "tpep_pickup_datetime", "LocationID",
+                      {"pickup_borough": "Borough", "pickup_zone": "Zone",
+                       "pickup_service_zone": "service_zone"})
+
+
+def travel_times(trips: DataFrame) -> DataFrame:
+    """Number of trips, exact median seconds and mean fare per pickup and drop-off zone. Trips are
+    counted by duration first, so a pair that holds most trips is still a small group."""
+    pair = ["pickup_id", "dropoff_id"]
+    seconds = F.timestamp_diff("MICROSECOND", F.col("tpep_pickup_datetime"),
+                               F.col("tpep_dropoff_datetime")) / F.lit(1_000_000)
+    counts = stored(trips.groupBy(
+        F.col("PULocationID").alias("pickup_id"), F.col("DOLocationID").alias("dropoff_id"),
+        seconds.alias("seconds")).agg(F.count(F.lit(1)).alias("n"), F.sum("fare_amount").alias("fare")),
+        "trip-durations")
+    totals = counts.groupBy(*pair).agg(F.sum("n").alias("trips"), F.sum("fare").alias("fare"))
+    return totals.join(exact_quantiles(counts, pair, "seconds", "n", {"median_seconds": 0.5}), pair).select(
+        *pair, "trips", "median_seconds", (F.col("fare") / F.col("trips")).alias("avg_fare"))
+
+
+def zone_travel_times(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Typical travel time and fare between every two golden zones that silver trips connect."""
+    return travel_times(silver_trips(spark, tables_dir, lake_root))
+
+
 def trips_expire_rows(spark: SparkSession, tables_dir: str, as_of: str = "2024-03-01 00:00:00",
                       retention=30 * 86400) -> DataFrame:
     """Trips kept by a retention period (rows older than as_of - retention are dropped)."""
@@ -512,3 +555,19 @@ SELECT z.location_id,
     AS pickup_fare
 FROM z
 """
+
+TRIPS_ZONE_AT_PICKUP_SQL = f"""
+SELECT {', '.join(f't.{c}' for c in TRIP_COLUMNS)}, h.Borough AS pickup_borough, h.Zone AS pickup_zone,
+  h.service_zone AS pickup_service_zone
+FROM trips t LEFT JOIN ({ZONE_MASTER_HISTORY_SQL}) h ON h.LocationID = t.PULocationID
+  AND t.tpep_pickup_datetime IS NOT NULL
+  AND (h.valid_from IS NULL OR h.valid_from <= t.tpep_pickup_datetime)
+  AND (h.valid_to IS NULL OR t.tpep_pickup_datetime < h.valid_to)
+"""
+
+ZONE_TRAVEL_TIMES_SQL = f"""
+SELECT PULocationID AS pickup_id, DOLocationID AS dropoff_id, count(*) AS trips,
+  quantile_cont(epoch(tpep_dropoff_datetime) - epoch(tpep_pickup_datetime), 0.5) AS median_seconds,
+  avg(fare_amount) AS avg_fare
+FROM ({CLEANED_TRIPS_SQL}) GROUP BY ALL
+"""

@@ -11,17 +11,18 @@ from pyspark.sql.types import (LongType, StringType, StructField, StructType,
                                TimestampNTZType)
 
 from goldenlake.functions.similarity import similarity
-from goldenlake.functions.text import apply_missing_tokens, null_if_missing
+from goldenlake.functions.text import NORMALIZED_SQL, apply_missing_tokens, null_if_missing
 from goldenlake.operators import golden as G
 from goldenlake.operators import matching as M
 from goldenlake.operators.components import connected_components
+from goldenlake.operators.history import validity_periods
 from goldenlake.operators.profiling import dimension_values, value_counts
 from goldenlake.session import new_run_dir, stored
 from goldenlake.sources import csv as csv_io
 from goldenlake.sources import jdbc
 from goldenlake.sources import merge
 from goldenlake.sources.tables import (POSITION_COLS, SOURCE_FILE, SOURCE_ROW, drop_position,
-                                       read_table)
+                                       read_table, with_source_index)
 
 log = logging.getLogger(__name__)
 
@@ -48,10 +49,8 @@ SELECT LocationID,
   updated_at, file_row_number AS pos
 FROM zone_lookup_rows
 """
-_NORM = ("coalesce(trim(regexp_replace(regexp_replace(lower({c}), '[^\\p{{L}}\\p{{N}}\\s]', '', 'g'),"
-         " '\\s+', ' ', 'g')), '')")
 _KEYED_SQL = f"""
-SELECT *, {_NORM.format(c='Zone')} || '|' || {_NORM.format(c='Borough')} AS match_key
+SELECT *, {NORMALIZED_SQL.format(c='Zone')} || '|' || {NORMALIZED_SQL.format(c='Borough')} AS match_key
 FROM ({_RECORDS_SQL})
 """
 _CLUSTERED_SQL = f"""
@@ -159,6 +158,38 @@ QUALIFY row_number() OVER (PARTITION BY LocationID
   ORDER BY updated_at IS NULL, updated_at DESC, file_row_number DESC) = 1
 """
 
+ZONE_MASTER_HISTORY_SQL = """
+WITH last AS (SELECT * FROM zone_lookup_rows QUALIFY row_number() OVER (
+  PARTITION BY LocationID, updated_at ORDER BY file_row_number DESC) = 1),
+opened AS (SELECT * FROM last WINDOW zone AS (PARTITION BY LocationID ORDER BY updated_at NULLS FIRST)
+  QUALIFY row_number() OVER zone = 1 OR NOT (
+    Borough IS NOT DISTINCT FROM lag(Borough) OVER zone AND Zone IS NOT DISTINCT FROM lag(Zone) OVER zone
+    AND service_zone IS NOT DISTINCT FROM lag(service_zone) OVER zone))
+SELECT LocationID, Borough, Zone, service_zone, updated_at AS valid_from,
+  lead(updated_at) OVER zone AS valid_to, lead(true) OVER zone IS NULL AS is_current
+FROM opened WINDOW zone AS (PARTITION BY LocationID ORDER BY updated_at NULLS FIRST)
+"""
+
+ZONE_MERGE_SOURCES_SQL = f"""
+SELECT c.pos AS source_index, c.match_key, g.LocationID AS golden_id, c.LocationID, c.Borough, c.Zone,
+  c.service_zone, list_filter([
+    CASE WHEN c.LocationID IS NOT DISTINCT FROM g.LocationID THEN 'LocationID' END,
+    CASE WHEN c.Borough IS NOT DISTINCT FROM g.Borough THEN 'Borough' END,
+    CASE WHEN c.Zone IS NOT DISTINCT FROM g.Zone THEN 'Zone' END,
+    CASE WHEN c.service_zone IS NOT DISTINCT FROM g.service_zone THEN 'service_zone' END],
+    lambda x: x IS NOT NULL) AS agrees_on
+FROM ({_CLUSTERED_SQL}) c JOIN ({GOLDEN_ZONES_SQL}) g USING (match_key) WHERE g.source_count > 1
+"""
+
+ZONE_LINEAGE_SUMMARY_SQL = f"""
+SELECT s.match_key, g.source_count, g.LocationID,
+  count(*) FILTER (list_contains(s.agrees_on, 'LocationID')) AS location_id_agreed, g.Borough,
+  count(*) FILTER (list_contains(s.agrees_on, 'Borough')) AS borough_agreed, g.Zone,
+  count(*) FILTER (list_contains(s.agrees_on, 'Zone')) AS zone_agreed, g.service_zone,
+  count(*) FILTER (list_contains(s.agrees_on, 'service_zone')) AS service_zone_agreed
+FROM ({ZONE_MERGE_SOURCES_SQL}) s JOIN ({GOLDEN_ZONES_SQL}) g USING (match_key) GROUP BY ALL
+"""
+
 PUBLISHED_MASTER_COUNTS_SQL = f"""
 SELECT 'boroughs' AS table_name, count(DISTINCT Borough) AS row_count
 FROM ({CLEANED_ZONE_MASTER_SQL})
@@ -306,6 +337,31 @@ def zone_golden_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.lineage_log(keyed, golden, G.ZONE_RULES)
 
 
+def zone_merge_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every source record behind each merged zone, by its position in the feed, with the fields
+    in which it agrees with the golden record."""
+    keyed = M.assign_match_keys(with_source_index(zone_records(spark, tables_dir)), list(MATCH_FIELDS))
+    sources = G.merge_sources(keyed, stored(G.golden_records(keyed, G.ZONE_RULES), "golden-zones"),
+                              list(G.ZONE_RULES))
+    return sources.select("source_index", "match_key", F.col("_golden_LocationID").alias("golden_id"),
+                          "LocationID", *ZONE_TEXT, "agrees_on")
+
+
+def zone_lineage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per merged zone: each field's surviving value and how many records agree with it."""
+    keyed, golden = golden_zones(spark, tables_dir)
+    sources = G.merge_sources(keyed, stored(golden, "golden-zones"), list(G.ZONE_RULES))
+    return G.lineage_summary(sources, {
+        "LocationID": "location_id_agreed", "Borough": "borough_agreed", "Zone": "zone_agreed",
+        "service_zone": "service_zone_agreed"})
+
+
+def zone_master_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each zone's successive master records, as stored, with the period in which each was valid."""
+    return validity_periods(read_table(spark, tables_dir, "zone_lookup", with_position=True),
+                            "LocationID", "updated_at", ZONE_TEXT, _position())
+
+
 def zone_entity_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entities of zone ids linked by shared ids or equal non-empty match keys,
     transitively. Each id is linked to the smallest one of its key, so no pairs are built."""

@@ -9,7 +9,7 @@ Ordering by ``(_source_file, _source_row)`` reproduces "file name, then row posi
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -54,6 +54,16 @@ def with_stored_position(df: DataFrame) -> DataFrame:
     )
 
 
+def with_source_index(df: DataFrame) -> DataFrame:
+    """Add ``source_index``, each row's position from 0 over all files of a table that was read with
+    its stored positions. Files are counted, and only their numbers of rows are put in order."""
+    files = df.groupBy(F.col(SOURCE_FILE).alias("_file")).agg((F.max(SOURCE_ROW) + 1).alias("_rows"))
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = files.select("_file", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
+    return df.join(starts, F.col(SOURCE_FILE) == F.col("_file")).withColumn(
+        "source_index", F.col("_start") + F.col(SOURCE_ROW)).drop("_file", "_start")
+
+
 def position(df: DataFrame | None = None) -> Column:
     """The stored-order key as one comparable struct."""
     return F.struct(F.col(SOURCE_FILE), F.col(SOURCE_ROW))

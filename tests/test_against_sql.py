@@ -49,6 +49,14 @@ CASES = [
     (trips.zones_standardized, trips.STANDARDIZED_ZONES_SQL),
     (trips.daily_metrics, trips.DAILY_METRICS_SQL),
     (trips.zone_analytics, trips.ZONE_ANALYTICS_SQL),
+    (zones.zone_master_history, zones.ZONE_MASTER_HISTORY_SQL),
+    (zones.zone_merge_sources, zones.ZONE_MERGE_SOURCES_SQL),
+    (zones.zone_lineage_summary, zones.ZONE_LINEAGE_SUMMARY_SQL),
+    (trips.trips_zone_at_pickup, trips.TRIPS_ZONE_AT_PICKUP_SQL),
+    (trips.zone_travel_times, trips.ZONE_TRAVEL_TIMES_SQL),
+    (glucose.glucose_low_episodes, glucose.LOW_EPISODES_SQL),
+    (glucose.food_glucose_response, glucose.FOOD_RESPONSE_SQL),
+    (glucose.glucose_hourly_profile, glucose.HOURLY_PROFILE_SQL),
 ]
 
 
