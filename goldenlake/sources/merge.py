@@ -10,7 +10,7 @@ writes these buckets anew beside the old files::
 A batch counts once its commit is written, so a run that stops before has changed nothing and
 can be repeated. The number of buckets is fixed by the first batch. Because the preferred row is
 a function of the rows alone, applying the same changes again leaves the table unchanged. Files
-of replaced buckets stay for readers that began earlier.
+of replaced buckets stay for readers that began earlier, but are never read again.
 """
 
 from __future__ import annotations
@@ -48,13 +48,17 @@ def bucket_count(spark: SparkSession, path: str) -> int | None:
     return _state(spark, path)[1]
 
 
-def read_merged(spark: SparkSession, path: str) -> DataFrame | None:
-    """The current rows with their bucket, or None if there is no table."""
-    if bucket_count(spark, path) is None:
+def read_merged(spark: SparkSession, path: str, among: Sequence[int] | None = None) -> DataFrame | None:
+    """The current rows with their bucket, of all buckets or those ``among`` the given ones. None if
+    there are no such buckets. Only the newest folder of each bucket is read; the driver gets one
+    row per bucket."""
+    log = _commits(spark, path)
+    if log is None:
         return None
-    current = _commits(spark, path).groupBy(F.col("bucket").alias(BUCKET)).agg(
-        F.max("batch").alias("batch"))
-    return spark.read.parquet(f"{path}/data").join(current, ["batch", BUCKET]).drop("batch")
+    wanted = log if among is None else log.where(F.col("bucket").isin(list(among)))
+    newest = wanted.groupBy("bucket").agg(F.max("batch").alias("batch")).collect()
+    folders = [f"{path}/data/batch={row['batch']}/{BUCKET}={row['bucket']}" for row in newest]
+    return spark.read.option("basePath", f"{path}/data").parquet(*folders).drop("batch") if folders else None
 
 
 def merge_into(changes: DataFrame, path: str, keys: Sequence[str], prefer: Column,
@@ -76,9 +80,10 @@ def merge_into(changes: DataFrame, path: str, keys: Sequence[str], prefer: Colum
     candidates = changes.dropna(subset=list(keys)).withColumn(
         BUCKET, bucket_of(bucket_keys or keys, buckets))
     if recorded:
-        touched = candidates.select(BUCKET).distinct()
-        before = read_merged(spark, path).join(touched, BUCKET, "left_semi")
-        candidates = before.select(*columns, BUCKET).unionByName(candidates)
+        touched = [row[BUCKET] for row in candidates.select(BUCKET).distinct().collect()]
+        before = read_merged(spark, path, touched)
+        if before is not None:
+            candidates = before.select(*columns, BUCKET).unionByName(candidates)
     others = [c for c in columns if c not in keys]
     best = (candidates.groupBy(BUCKET, *keys)
             .agg(pick(F.struct(*[F.col(c) for c in others]), prefer).alias("_row"))

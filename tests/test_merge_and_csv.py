@@ -13,6 +13,18 @@ def _feed(spark, rows):
     return spark.createDataFrame(rows, "id bigint, v string, ts timestamp_ntz, seq bigint")
 
 
+def test_upserts_read_current_rows_only(spark, scratch):
+    path = f"{scratch}/m"
+    for batch in range(4):
+        merge.merge_into(_feed(spark, [(i, f"v{batch}", None, batch) for i in range(50)]), path, ["id"],
+                         F.col("seq"), buckets=2)
+    table = merge.read_table(spark, path)
+    assert {r.v for r in table.collect()} == {"v3"} and table.count() == 50
+    assert all("batch=3" in file for file in table.inputFiles())
+    merge.merge_into(_feed(spark, []), path, ["id"], F.col("seq"))
+    assert merge.read_table(spark, path).count() == 50
+
+
 def test_upsert_keeps_newest_and_is_idempotent(spark, scratch):
     path = f"{scratch}/m"
     t1, t2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)

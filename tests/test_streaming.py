@@ -77,6 +77,8 @@ def test_cgm_streams_resume_and_match_batch_dedup(spark, data_root, scratch):
     deduped = cgm_stream.cgm_stream_dedup(spark, tables_dir, f"{scratch}/dedup-only", source)
     batch = glucose.first_uploaded_readings(spark.read.parquet(f"{tables_dir}/cgm_readings.parquet"))
     assert bag(deduped) == bag(batch)
+    # Arriving in order of their uploads, no reading was written twice.
+    assert spark.read.parquet(f"{scratch}/dedup-only/cgm_readings").count() == batch.count()
     from goldenlake.operators.analytics import value_stats
     want = batch.groupBy("patientid").agg(F.count("glucosevaluemgdl").alias("readings"),
                                           *value_stats("glucosevaluemgdl"))
