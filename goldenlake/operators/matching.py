@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 from goldenlake.functions.similarity import round_like_python, similarity
 from goldenlake.functions.text import empty_key, match_key
-from goldenlake.session import ensure_checkpoint_dir
+from goldenlake.session import ensure_checkpoint_dir, stored
 from goldenlake.sources.tables import SOURCE_FILE, SOURCE_ROW
 
 MATCH_KEY = "match_key"
 LONE_FILE = "_lone_file"
 LONE_ROW = "_lone_row"
+# Rows of one key that meet in one block of a join of a table with itself, roughly.
+PAIR_ROWS = 2000
 # A cluster is identified by its match key, plus the record's own position when its key is
 # empty (such records never merge with anything).
 CLUSTER_COLS = (MATCH_KEY, LONE_FILE, LONE_ROW)
@@ -78,15 +80,33 @@ def cluster_members(keyed: DataFrame, id_col: str) -> DataFrame:
                                             "cluster_size": F.lit(1).cast("bigint")})))
 
 
+def pair_sides(rows: DataFrame, keys: Sequence[str], by: str) -> tuple[DataFrame, DataFrame]:
+    """``rows`` twice, for joining them with themselves on ``keys`` and ``_cell``.
+
+    A key that many rows share is cut into blocks by the value of ``by``, and every two of its
+    blocks meet in a cell of their own, so its pairs are spread over all tasks. Each pair of rows
+    still meets exactly once. The list of such keys is broadcast: it has at most one entry per
+    ``PAIR_ROWS`` rows."""
+    busy = stored(rows.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / PAIR_ROWS).cast("int").alias("_blocks"))
+                  .where(F.col("_blocks") > 1), "busy-keys")
+    blocks = F.coalesce("_blocks", F.lit(1))
+    dealt = rows.join(F.broadcast(busy), list(keys), "left").withColumns({
+        "_own": F.pmod(F.xxhash64(by), blocks), "_other": F.explode(F.sequence(F.lit(0), blocks - 1))})
+    left, right = F.col("_own") * blocks + F.col("_other"), F.col("_other") * blocks + F.col("_own")
+    return tuple(dealt.withColumn("_cell", cell).select(*rows.columns, "_cell")
+                 .repartition(_pair_partitions(rows), *keys, "_cell") for cell in (left, right))
+
+
 def duplicate_id_pairs(keyed: DataFrame, id_col: str) -> DataFrame:
     """Distinct (left_id, right_id, match_key) with left_id < right_id for ids that share a
-    non-empty match key. The output is by definition every id pair within a key; the join
-    runs on distinct (key, id), and Spark's skew handling splits a hot key's partition."""
+    non-empty match key. The output is by definition every id pair within a key."""
     ids = (keyed.where(F.col(LONE_FILE).isNull() & F.col(id_col).isNotNull())
            .select(MATCH_KEY, F.col(id_col).alias("_id")).distinct())
-    left = ids.select(F.col(MATCH_KEY), F.col("_id").alias("left_id"))
-    right = ids.select(F.col(MATCH_KEY).alias("_rk"), F.col("_id").alias("right_id"))
-    return (left.join(right, (F.col(MATCH_KEY) == F.col("_rk"))
+    left, right = pair_sides(ids, [MATCH_KEY], "_id")
+    left = left.select(MATCH_KEY, F.col("_id").alias("left_id"), "_cell")
+    right = right.select(F.col(MATCH_KEY).alias("_rk"), F.col("_id").alias("right_id"),
+                         F.col("_cell").alias("_rc"))
+    return (left.join(right, (F.col(MATCH_KEY) == F.col("_rk")) & (F.col("_cell") == F.col("_rc"))
                       & (F.col("left_id") < F.col("right_id")), "inner")
             .select("left_id", "right_id", MATCH_KEY))
 
@@ -169,11 +189,12 @@ def fuzzy_candidates(names: DataFrame, threshold: float) -> DataFrame:
     # a lost executor re-reads it instead of recomputing the tokenisation).
     ensure_checkpoint_dir(names.sparkSession)
     prefix = prefix.repartition(_pair_partitions(names), "token").checkpoint()
-    a = prefix.select(F.col("token"), F.col("name").alias("left"), F.col("ord").alias("_lo"),
-                      F.col("len").alias("_ll"), F.col("_pos").alias("_lp"))
-    b = prefix.select(F.col("token").alias("_tk"), F.col("name").alias("right"),
-                      F.col("ord").alias("_ro"), F.col("len").alias("_rl"),
-                      F.col("_pos").alias("_rp"))
+    a, b = pair_sides(prefix, ["token"], "name")
+    a = a.select(F.col("token"), F.col("name").alias("left"), F.col("ord").alias("_lo"),
+                 F.col("len").alias("_ll"), F.col("_pos").alias("_lp"), "_cell")
+    b = b.select(F.col("token").alias("_tk"), F.col("name").alias("right"),
+                 F.col("ord").alias("_ro"), F.col("len").alias("_rl"),
+                 F.col("_pos").alias("_rp"), F.col("_cell").alias("_rc"))
     total = F.col("_ll") + F.col("_rl")
     required = (F.greatest("_ll", "_rl") + 1
                 - 2 * F.floor(F.lit(den - num) * total / F.lit(den)))
@@ -181,7 +202,8 @@ def fuzzy_candidates(names: DataFrame, threshold: float) -> DataFrame:
     # q leaves at most 1 + min(tokens after p, tokens after q) shared tokens. The first
     # shared token of a true match always passes, so no match is lost.
     reachable = 1 + F.least(F.col("_ll") - F.col("_lp"), F.col("_rl") - F.col("_rp"))
-    pairs = a.join(b, (F.col("token") == F.col("_tk")) & (F.col("_lo") < F.col("_ro"))
+    pairs = a.join(b, (F.col("token") == F.col("_tk")) & (F.col("_cell") == F.col("_rc"))
+                   & (F.col("_lo") < F.col("_ro"))
                    & (F.lit(2 * den) * F.least("_ll", "_rl") >= F.lit(num) * total)
                    & (reachable >= required), "inner")
     distinct_pairs = pairs.groupBy("left", "right", "_ll", "_rl").agg(
@@ -230,17 +252,18 @@ def fuzzy_matches_lsh(names: DataFrame, threshold: float = 0.85, digits: int = 3
     bands = F.transform(F.sequence(F.lit(0), F.lit(hash_tables - 1)),
                         lambda b: F.slice(flat, b * rows_per_band + 1, rows_per_band))
     signatures = model.transform(vectors).select(
-        "name", "ord", "grams", F.posexplode(bands).alias("_t", "_h")) \
-        .repartition(_pair_partitions(names), "_t", "_h")
-    a = signatures.select(F.col("name").alias("left"), F.col("ord").alias("_lo"),
-                          F.col("grams").alias("_lg"), "_t", "_h")
-    b = signatures.select(F.col("name").alias("right"), F.col("ord").alias("_ro"),
-                          F.col("grams").alias("_rg"), F.col("_t").alias("_t2"),
-                          F.col("_h").alias("_h2"))
+        "name", "ord", "grams", F.posexplode(bands).alias("_t", "_h"))
+    a, b = pair_sides(stored(signatures, "signatures"), ["_t", "_h"], "name")
+    a = a.select(F.col("name").alias("left"), F.col("ord").alias("_lo"),
+                 F.col("grams").alias("_lg"), "_t", "_h", "_cell")
+    b = b.select(F.col("name").alias("right"), F.col("ord").alias("_ro"),
+                 F.col("grams").alias("_rg"), F.col("_t").alias("_t2"),
+                 F.col("_h").alias("_h2"), F.col("_cell").alias("_rc"))
     num, den = _rational(threshold)
     jaccard = (F.size(F.array_intersect("_lg", "_rg"))
                / F.size(F.array_union("_lg", "_rg")))
     cand = (a.join(b, (F.col("_t") == F.col("_t2")) & (F.col("_h") == F.col("_h2"))
+                   & (F.col("_cell") == F.col("_rc"))
                    & (F.col("_lo") < F.col("_ro")), "inner")
             .where(F.lit(1.0) - jaccard <= F.lit(max_jaccard_distance))
             .select("left", "right").distinct()

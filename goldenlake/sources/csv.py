@@ -48,11 +48,16 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True) -> int:
 def read_csv(spark: SparkSession, path: str, schema: StructType,
              tokens: Iterable[str] | None = MISSING_TOKENS) -> DataFrame:
     """Read CSV with a fixed ``schema``; in string columns, values equal to one of
-    ``tokens`` (quoted or not) become null. Everything else is kept as written."""
+    ``tokens`` (quoted or not) become null. Everything else is kept as written.
+
+    Files are split among tasks unless a quoted value holds a line break, which leaves a line
+    with an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    line_breaks = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
     plain = StructType([StructField(f.name, StringType()) if isinstance(f.dataType, TIMES) else f
                         for f in schema.fields])
     df = (spark.read.schema(plain).options(**CSV_OPTIONS)
-          .options(mode="FAILFAST", multiLine="true").csv(path))
+          .options(mode="FAILFAST", multiLine=str(line_breaks).lower()).csv(path))
     df = df.withColumns({f.name: F.col(f.name).cast(f.dataType) for f in schema.fields
                          if isinstance(f.dataType, TIMES)})
     if tokens is None:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from goldenlake.functions.similarity import gestalt_ratio
+from goldenlake.operators import matching
 from goldenlake.operators.matching import fuzzy_candidates, fuzzy_matches
 from goldenlake.plans import zones
 from tests.oracle import connect
@@ -139,3 +140,22 @@ def test_entity_components_equal_union_find(spark, data_root, folder):
     got = {(r.location_id, r.entity_id, r.entity_ids)
            for r in zones.zone_entity_components(spark, tables_dir).collect()}
     assert got == want
+
+
+def test_pairs_of_a_busy_key_are_spread_and_meet_once(spark, monkeypatch):
+    monkeypatch.setattr(matching, "PAIR_ROWS", 10)
+    rows = [(1, i) for i in range(95)] + [(2, i) for i in range(7)]
+    keyed = spark.createDataFrame(rows, "match_key long, id long").withColumn("_lone_file", F.lit(None))
+    found = matching.duplicate_id_pairs(keyed, "id").collect()
+    assert sorted((r.match_key, r.left_id, r.right_id) for r in found) == sorted(
+        (k, a, b) for k, a in rows for j, b in rows if j == k and a < b)
+    left, _ = matching.pair_sides(keyed.select("match_key", "id"), ["match_key"], "id")
+    sizes = left.groupBy("match_key", "_cell").count().where("match_key = 1").collect()
+    assert len(sizes) > 50 and max(r["count"] for r in sizes) < 30
+
+
+def test_blocks_lose_no_fuzzy_match(spark, data_root, monkeypatch):
+    names = zones.fuzzy_names(spark, f"{data_root}/sf0.001")
+    whole = sorted(map(tuple, fuzzy_matches(names).collect()))
+    monkeypatch.setattr(matching, "PAIR_ROWS", 3)
+    assert sorted(map(tuple, fuzzy_matches(names).collect())) == whole and whole

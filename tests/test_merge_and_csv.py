@@ -59,3 +59,17 @@ def test_csv_round_trip_keeps_text_and_maps_tokens(spark, scratch):
         (3, "Unknown", "Ünïcode Straße", None, dt.datetime(2020, 5, 6, 7, 8, 9)),
         (4, "  ", None, None, None)]
     assert len([p for p in spark.read.text(path).inputFiles()]) == 1
+
+
+def test_csv_files_are_split_unless_values_hold_line_breaks(spark, scratch):
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        for name, text, tasks in (("plain", 'say "hi", all', True), ("breaks", 'two\nlines "x"', False)):
+            rows = [(i, text, None, None, None) for i in range(1000)]
+            write_csv(spark.createDataFrame(rows, ZONE_SCHEMA), f"{scratch}/{name}.csv")
+            found = read_csv(spark, f"{scratch}/{name}.csv", ZONE_SCHEMA)
+            assert sorted(map(tuple, found.collect())) == rows
+            assert (found.rdd.getNumPartitions() > 3) == tasks
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)

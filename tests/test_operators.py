@@ -11,6 +11,7 @@ from goldenlake.operators import analytics as A
 from goldenlake.operators import golden as G
 from goldenlake.operators import matching as M
 from goldenlake.operators import quality as Q
+from goldenlake.operators.profiling import profile_tables
 from goldenlake.sources.tables import SOURCE_FILE, SOURCE_ROW
 
 
@@ -128,3 +129,13 @@ def test_meal_windows_count_repeats_and_edges(spark):
         "pid", "readings", "peak_glucose", "mean_glucose").collect())
     assert got == [(1, 2, Decimal("140.00"), 120.0), (1, 2, Decimal("140.00"), 120.0),
                    (2, 0, None, None)]
+
+
+def test_profile_counts_filled_values_per_column(spark):
+    table = spark.createDataFrame([(1, "a", None), (2, None, None), (None, "", None)],
+                                  "id long, `a name` string, at timestamp_ntz")
+    found = profile_tables({"t": table, "empty": table.limit(0)}).collect()
+    assert sorted(map(tuple, found)) == [
+        (name, column, place, kind, filled if name == "t" else 0, 3 if name == "t" else 0)
+        for name in ("empty", "t") for column, place, kind, filled in (
+            ("a name", 2, "string", 2), ("at", 3, "timestamp_ntz", 0), ("id", 1, "bigint", 2))]
