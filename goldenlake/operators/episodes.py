@@ -1,8 +1,11 @@
-"""Episodes in time series: longest runs of readings that meet a condition."""
+"""Episodes in time series: longest runs of readings that meet a condition, and longest gaps.
+
+Both work day by day, so no task sorts all readings of a key, and then put the days together."""
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,8 +21,8 @@ def episodes(readings: DataFrame, key: str, time: str, value: str, meets: Column
     readings of a key that all meet ``meets`` and follow each other within ``gap`` (less than a
     day). Times must be distinct per key and no value null.
 
-    Series are found day by day, so no task sorts all readings of a key. Those that touch the
-    first or last reading of a day, at most two a day, are then put together across days."""
+    Only series that touch the first or last reading of a day, at most two a day, can go on in
+    another one."""
     close = F.lit(gap.total_seconds())
     day = Window.partitionBy(key, "_day").orderBy(time)
     rows = readings.select(key, time, value, F.to_date(time).alias("_day"), meets.alias("_meets")).withColumns({
@@ -43,3 +46,16 @@ def episodes(readings: DataFrame, key: str, time: str, value: str, meets: Column
                   F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"),
                   F.sum("readings").alias("readings"), F.min("lowest").alias("lowest")))
     return series.where(~edge).select(*found).unionByName(joined.select(*found))
+
+
+def longest_gaps(readings: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """``keys`` and ``longest_gap``, the most seconds between successive readings of a group; null
+    for a single reading."""
+    day = Window.partitionBy(*keys, "_day").orderBy(time)
+    within = readings.select(*keys, time, F.to_date(time).alias("_day")).withColumn(
+        "_gap", _seconds(F.lag(time).over(day), F.col(time)))
+    days = within.groupBy(*keys, "_day").agg(F.min(time).alias("_start"), F.max(time).alias("_end"),
+                                             F.max("_gap").alias("_gap"))
+    before = F.lag("_end").over(Window.partitionBy(*keys).orderBy("_day"))
+    return days.withColumn("_night", _seconds(before, F.col("_start"))).groupBy(*keys).agg(
+        F.max(F.greatest("_gap", "_night")).alias("longest_gap"))

@@ -13,7 +13,7 @@ from goldenlake.functions.text import NORMALIZED_SQL, normalize
 from goldenlake.functions.time import ntz_literal, to_seconds
 from goldenlake.operators import analytics as A
 from goldenlake.operators.approx import approx_quantiles
-from goldenlake.operators.episodes import episodes
+from goldenlake.operators.episodes import episodes, longest_gaps
 from goldenlake.operators.quantiles import exact_quantiles
 from goldenlake.session import new_run_dir
 from goldenlake.sources.tables import read_table
@@ -121,6 +121,18 @@ SELECT food, count(*) AS meals, count(peak - baseline) AS measured,
 FROM m LEFT JOIN b USING (meal) LEFT JOIN p USING (meal) WHERE food <> '' GROUP BY food
 """
 
+SENSOR_SESSIONS_SQL = f"""
+WITH r AS ({FIRST_UPLOADED_READINGS_SQL}),
+g AS (SELECT patientid, transmitter_id, max(gap) AS gap FROM (
+    SELECT *, epoch(timeof) - epoch(lag(timeof) OVER (PARTITION BY patientid, transmitter_id ORDER BY timeof)) AS gap
+    FROM r WHERE glucosevaluemgdl IS NOT NULL) GROUP BY ALL),
+s AS (SELECT patientid, transmitter_id, min(timeof) AS started_at, max(timeof) AS ended_at, count(*) AS readings,
+    count(*) - count(glucosevaluemgdl) AS faults,
+    1 + CAST(floor((epoch(max(timeof)) - epoch(min(timeof))) / 300 + 0.5) AS BIGINT) AS expected FROM r GROUP BY ALL)
+SELECT s.*, (readings - faults) / expected AS coverage, CAST(g.gap AS BIGINT) AS longest_gap_seconds
+FROM s LEFT JOIN g USING (patientid, transmitter_id)
+"""
+
 HOURLY_PROFILE_SQL = f"""
 SELECT patientid, CAST(hour(timeof) AS INTEGER) AS hour, count(DISTINCT CAST(timeof AS DATE)) AS days,
   count(*) AS readings, {', '.join(
@@ -244,6 +256,23 @@ def glucose_low_episodes(spark: SparkSession, tables_dir: str, below: int = 70,
     return found.where(F.col("ended_at") >= F.col("started_at") + least)
 
 
+def cgm_sensor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sensor's wear with its faults, longest gap and coverage: the share of the readings
+    that one every five minutes would have given."""
+    sensor = ["patientid", "transmitter_id"]
+    readings = first_uploaded_readings(_readings(spark, tables_dir))
+    minutes = F.timestamp_diff("MICROSECOND", F.col("started_at"), F.col("ended_at")) / F.lit(60_000_000)
+    worn = readings.groupBy(*sensor).agg(
+        F.min("timeof").alias("started_at"), F.max("timeof").alias("ended_at"),
+        F.count(F.lit(1)).alias("readings"), F.count_if(F.col(VALUE).isNull()).alias("faults"))
+    gaps = longest_gaps(readings.where(F.col(VALUE).isNotNull()), sensor, "timeof")
+    expected = F.floor(minutes / 5 + 0.5) + 1
+    return worn.join(gaps, sensor, "left").select(
+        *sensor, "started_at", "ended_at", "readings", "faults", expected.alias("expected"),
+        ((F.col("readings") - F.col("faults")) / expected).alias("coverage"),
+        F.col("longest_gap").cast("long").alias("longest_gap_seconds"))
+
+
 def food_glucose_response(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Average glucose rise after eating each food, highest first: from the last reading of the
     half hour before a meal to the highest one of the two hours after it."""

@@ -7,11 +7,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goldenlake.functions.time import to_seconds
+from goldenlake.functions.time import ntz_literal, to_seconds
 from goldenlake.functions.text import normalize
 from goldenlake.operators import approx as X
 from goldenlake.operators import golden as G
 from goldenlake.operators import quality as Q
+from goldenlake.operators.fitting import robust_lines
 from goldenlake.operators.history import join_as_of
 from goldenlake.operators.profiling import observed_codes, profile_tables
 from goldenlake.operators.quantiles import exact_quantiles
@@ -455,6 +456,64 @@ def zone_travel_times(spark: SparkSession, tables_dir: str, lake_root: str | Non
     return travel_times(silver_trips(spark, tables_dir, lake_root))
 
 
+def audit_fares(trips: DataFrame, since: str) -> DataFrame:
+    """``trips`` picked up from ``since`` on with ``expected_fare`` and ``excess``, largest
+    differences first. What a mile and a minute cost is learnt per rate code from earlier trips;
+    codes that are unknown or rare there are priced like the most frequent one. Without earlier
+    trips nothing is known, and 0 is expected."""
+    minutes = F.timestamp_diff("MICROSECOND", F.col("tpep_pickup_datetime"),
+                               F.col("tpep_dropoff_datetime")) / F.lit(60_000_000)
+    start = ntz_literal(since)
+    earlier = stored(trips.where(F.col("tpep_pickup_datetime") < start).select(
+        "RatecodeID", "trip_distance", minutes.alias("minutes"), "fare_amount"), "earlier-fares")
+    prices = robust_lines(earlier, "RatecodeID", ["trip_distance", "minutes"], "fare_amount")
+    usual = prices.orderBy(F.desc("rows"), "RatecodeID").first()
+    usual = F.array(*[F.lit(weight) for weight in (usual["weights"] if usual else [0.0] * 3)])
+    price = F.coalesce("weights", usual)
+    return (trips.where(F.col("tpep_pickup_datetime") >= start)
+            .join(F.broadcast(prices.select("RatecodeID", "weights")), "RatecodeID", "left")
+            .withColumn("expected_fare", price[0] + price[1] * F.col("trip_distance") + price[2] * minutes)
+            .select(*TRIP_COLUMNS, "expected_fare", (F.col("fare_amount") - F.col("expected_fare")).alias("excess"))
+            .orderBy(F.desc(F.abs("excess"))))
+
+
+def trip_fare_audit(spark: SparkSession, tables_dir: str, since: str = "2024-02-22 00:00:00",
+                    lake_root: str | None = None) -> DataFrame:
+    """The newer silver trips with the fare expected for their distance, duration and rate code,
+    to find misbilled ones."""
+    return audit_fares(silver_trips(spark, tables_dir, lake_root), since)
+
+
+def forecast_pickups(trips: DataFrame, zones: DataFrame, day: str, weeks: int = 4) -> DataFrame:
+    """location_id, hour, pickups and forecast for every zone and hour of ``day``.
+
+    The forecast is the usual number of trips a day, the median of the week before, times the
+    share of that zone and hour in all trips of the ``weeks`` before. Later trips aren't used."""
+    pickup, start = F.col("tpep_pickup_datetime"), ntz_literal(f"{day} 00:00:00")
+    hours = stored(trips.where(
+        (pickup >= start - F.make_dt_interval(days=F.lit(7 * weeks))) & (pickup < start + F.expr("INTERVAL 1 DAY")))
+        .groupBy(F.col("PULocationID").alias("location_id"), F.hour(pickup).alias("hour"), F.to_date(pickup).alias("date"))
+        .agg(F.count(F.lit(1)).alias("n")), "hourly-pickups")
+    past, today = F.col("date") < F.lit(day).cast("date"), F.col("date") == F.lit(day).cast("date")
+    level = hours.where(past & (F.col("date") >= F.date_sub(F.lit(day).cast("date"), 7))).groupBy("date").agg(
+        F.sum("n").alias("trips")).agg(F.coalesce(F.median("trips"), F.lit(0.0))).first()[0]
+    total = hours.where(past).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    counts = hours.groupBy("location_id", "hour").agg(
+        F.sum(F.when(today, F.col("n"))).alias("pickups"), F.sum(F.when(past, F.col("n"))).alias("before"))
+    every = zones.select("location_id").where(F.col("location_id").isNotNull()).distinct().select(
+        "location_id", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+    return every.join(counts, ["location_id", "hour"], "left").select(
+        "location_id", "hour", F.coalesce("pickups", F.lit(0)).alias("pickups"),
+        (F.coalesce("before", F.lit(0)) * F.lit(level / max(total, 1))).alias("forecast"))
+
+
+def zone_demand_forecast(spark: SparkSession, tables_dir: str, day: str = "2024-02-22",
+                         lake_root: str | None = None) -> DataFrame:
+    """The pickups to expect per golden zone and hour of ``day``, beside the actual ones."""
+    zones = standardized_zones(golden_zones(spark, tables_dir)[1])
+    return forecast_pickups(silver_trips(spark, tables_dir, lake_root), zones, day)
+
+
 def trips_expire_rows(spark: SparkSession, tables_dir: str, as_of: str = "2024-03-01 00:00:00",
                       retention=30 * 86400) -> DataFrame:
     """Trips kept by a retention period (rows older than as_of - retention are dropped)."""

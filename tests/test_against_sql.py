@@ -56,6 +56,7 @@ CASES = [
     (trips.zone_travel_times, trips.ZONE_TRAVEL_TIMES_SQL),
     (glucose.glucose_low_episodes, glucose.LOW_EPISODES_SQL),
     (glucose.food_glucose_response, glucose.FOOD_RESPONSE_SQL),
+    (glucose.cgm_sensor_sessions, glucose.SENSOR_SESSIONS_SQL),
     (glucose.glucose_hourly_profile, glucose.HOURLY_PROFILE_SQL),
 ]
 
