@@ -3,7 +3,8 @@
 Each document is its sequence of non-blank lines, and each line its id: a hash of the text
 without case and surplus white space. Prefix doubling names the runs of 1, 2, 4, 8, ... lines
 that begin at every line: a run of twice the length is the pair of two names. Names are hashes,
-so no round needs a global sort, and all rounds share one shuffle by document. Two suffixes of
+so no round needs a global sort, and all rounds share one shuffle by document. Copies must agree
+in a second, independent hash of their lines too, as text is deleted on the strength of names. Two suffixes of
 the array share a prefix of n lines exactly when the names of its first and last power-of-two
 parts agree.
 
@@ -26,18 +27,19 @@ MIN_WORDS = 50
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """(doc, version, line, id, words) of all non-blank lines; a row that is repeated in the
-    table counts once."""
+    """(doc, version, line, id, mark, words) of all non-blank lines; a row that is repeated in the
+    table counts once. ``mark`` is a second hash of 40 bits, so sums of it fit."""
     lines = docs.select("doc", F.xxhash64("text").alias("version"),
                         F.posexplode(F.split("text", "\n")).alias("line", "content"))
     words = F.regexp_replace(F.trim(F.lower("content")), r"\s+", " ")
     return (lines.select("doc", "version", "line", words.alias("content"))
             .where(F.col("content") != "")
             .select("doc", "version", "line", F.xxhash64("content").alias("id"),
+                    F.shiftrightunsigned(F.xxhash64(F.lit("mark"), "content"), 24).alias("mark"),
                     (F.length("content") - F.length(F.translate("content", " ", "")) + 1)
                     .cast("long").alias("words"))
             .groupBy("doc", "version", "line")
-            .agg(F.min("id").alias("id"), F.min("words").alias("words")))
+            .agg(*[F.min(name).alias(name) for name in ("id", "mark", "words")]))
 
 
 def _run_name(levels: int, first: str, last: str) -> Column:
@@ -57,7 +59,7 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     levels = max(1, min_words).bit_length()
     by_doc = Window.partitionBy("doc", "version").orderBy("line")
     runs = _lines(docs).withColumn("upto", F.sum("words").over(by_doc)).withColumns(
-        {"before": F.col("upto") - F.col("words"), "from_0": F.col("id"), "to_0": F.col("id")})
+        {"before": F.col("upto") - F.col("words"), "marks": F.sum("mark").over(by_doc), "from_0": F.col("id"), "to_0": F.col("id")})
     for level in range(1, levels):
         half = 1 << (level - 1)
         runs = runs.withColumns({
@@ -66,13 +68,13 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             f"to_{level}": F.xxhash64(F.lag(f"to_{level - 1}", half).over(by_doc),
                                       f"to_{level - 1}")})
     runs = runs.select(
-        "doc", "version", "line", "before", "upto",
+        "doc", "version", "line", "before", "upto", "mark", "marks",
         F.array(*[f"from_{k}" for k in range(levels)]).alias("names_from"),
         F.array(*[f"to_{k}" for k in range(levels)]).alias("names_to"))
     parts = Window.partitionBy("doc", "version")
     ahead = parts.orderBy("before").rangeBetween(Window.currentRow, min_words - 1)
     back = parts.orderBy("upto").rangeBetween(1 - min_words, Window.currentRow)
-    row = F.struct("line", "before", "upto", "names_from", "names_to")
+    row = F.struct("line", "before", "upto", "mark", "marks", "names_from", "names_to")
     starting = runs.select(
         "doc", "version", row.alias("first"), F.last(row).over(ahead).alias("last"),
         F.count("line").over(ahead).alias("run_lines"))
@@ -84,12 +86,13 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         .withColumn("run_words", F.col("last.upto") - F.col("first.before"))
         .where(F.col("run_words") >= min_words)
         .select(_run_name(levels, "first.names_from", "last.names_to").alias("name"),
+                (F.col("last.marks") - F.col("first.marks") + F.col("first.mark")).alias("marks"),
                 F.struct("doc", "version", F.col("first.line").alias("first_line"),
                          F.col("last.line").alias("last_line")).alias("place")), "line-runs")
-    originals = (named.groupBy("name").agg(F.min("place").alias("original"),
+    originals = (named.groupBy("name", "marks").agg(F.min("place").alias("original"),
                                            F.max("place").alias("latest"))
-                 .where(F.col("original") < F.col("latest")).select("name", "original"))
-    copies = (named.join(originals, "name").where(F.col("place") > F.col("original"))
+                 .where(F.col("original") < F.col("latest")).select("name", "marks", "original"))
+    copies = (named.join(originals, ["name", "marks"]).where(F.col("place") > F.col("original"))
               .select("place.*").distinct())
     return _joined(copies)
 

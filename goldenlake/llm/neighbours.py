@@ -118,15 +118,19 @@ def _best(found: DataFrame, by: str, order: str, count: int) -> DataFrame:
     return found.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
-def _search(asked: DataFrame, filed: DataFrame) -> DataFrame:
-    """Compare cell by cell; full cells are split into blocks, each met by all its queries."""
+def _search(asked: DataFrame, filed: DataFrame, parts: int) -> DataFrame:
+    """Compare cell by cell. Full cells are split into blocks of rows, and the queries into
+    ``parts``, so no task gets more than a block of each."""
     blocks = (filed.groupBy("cell").agg(F.count(F.lit(1)).alias("n"))
               .select("cell", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks")))
     rows = filed.join(blocks, "cell").withColumn(
-        "block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
-    queries = asked.join(blocks.select("cell", F.col("blocks").alias("parts")), "cell").withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    return (queries.groupBy("cell", "block").cogroup(rows.groupBy("cell", "block"))
+        "block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")).withColumn(
+        "part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    queries = asked.join(blocks.select("cell", F.col("blocks").alias("held")), "cell").withColumn(
+        "block", F.explode(F.sequence(F.lit(0), F.col("held") - 1))).withColumn(
+        "part", F.pmod(F.xxhash64("key"), F.lit(parts)).cast("int"))
+    by = ["cell", "block", "part"]
+    return (queries.groupBy(*by).cogroup(rows.groupBy(*by))
             .applyInArrow(_compared, "query long, key long, score double").distinct())
 
 
@@ -165,7 +169,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, id_col: str = "ve
     asked = plain.join(queries.select("key").distinct(), "key", "left_semi")
     schema = "cell long, key long, vector array<float>"
     filed = stored(plain.mapInArrow(_filed(1), schema), "filed-vectors")
-    found = stored(_search(asked.mapInArrow(_filed(probes), schema), filed), "found")
+    parts = queries.count() // BLOCK_ROWS + 1
+    found = stored(_search(asked.mapInArrow(_filed(probes), schema), filed, parts), "found")
     ids = distinct.select("key", "ids")
 
     def expanded(found):
@@ -179,7 +184,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, id_col: str = "ve
     axes = 2 << max(0, (length["size"] if length else 1) - 1).bit_length()
     every = F.sequence(F.lit(0).cast("long"), F.lit(axes - 1).cast("long"))
     everywhere = short.select(F.explode(every).alias("cell"), "key", "vector")
-    rest = _search(everywhere, filed.where(F.col("cell") < axes))
+    rest = _search(everywhere, filed.where(F.col("cell") < axes), parts)
     near = expanded(found.join(full, "query", "left_semi").unionByName(rest))
     near = _best(near, "query", "vec_id", NEAREST + 1).drop("rank")
     results = queries.join(near, F.col("key") == F.col("query")).where(F.col("id") != F.col("vec_id"))

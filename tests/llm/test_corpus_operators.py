@@ -73,6 +73,24 @@ def test_line_runs(spark):
     assert line_runs.remove_repeated_lines(frame(spark, rows[:0])).count() == 0
 
 
+def test_removed_runs_are_all_later_copies(spark):
+    rng = random.Random(8)
+    texts = {i: [rng.choice(["a", "b c", "d e f", "g", ""]) for _ in range(rng.randrange(25))] for i in range(60)}
+    runs = {}
+    for doc, lines in sorted(texts.items()):
+        for start in range(len(lines)):
+            for end in range(start, len(lines)):
+                held = tuple(line for line in lines[start:end + 1] if line)
+                if lines[start] and lines[end] and sum(len(line.split()) for line in held) >= 12:
+                    runs.setdefault(held, []).append((doc, start, end))
+    removed = {(doc, line) for places in runs.values() for doc, start, end in places[1:]
+               for line in range(start, end + 1)}
+    docs = spark.createDataFrame([(i, "\n".join(lines)) for i, lines in texts.items()], "doc_id long, text string")
+    found = line_runs.remove_repeated_lines(docs, min_words=12).collect()
+    assert removed and {r.doc_id: r.text for r in found} == {doc: "\n".join(
+        line for i, line in enumerate(lines) if (doc, i) not in removed) for doc, lines in texts.items()}
+
+
 def test_quality_is_learnt(spark):
     rng = random.Random(3)
     good = [" ".join(prose(s, 80)) for s in range(150)]

@@ -62,7 +62,8 @@ def test_archives_round_trip(spark, scratch):
     assert warc.read_archives(empty).count() == 0
 
 
-def test_neighbours_against_brute_force(spark):
+def test_neighbours_against_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 32)  # so that cells and queries are split
     rng = np.random.default_rng(4)
     points = rng.normal(size=(600, 24)).astype(np.float32)
     points[50:90] = points[50]
