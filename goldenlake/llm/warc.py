@@ -1,7 +1,7 @@
 """Web archives of individually compressed records that share a dictionary.
 
 An archive is a ``.warc.zst`` file: a skippable frame with a Zstandard dictionary, built from
-the archive's own first records, then one frame per record. A reader can start at any record
+records all over the archive, then one frame per record. A reader can start at any record
 once it has the dictionary. Records whose payload was stored before are revisits, which hold
 headers only.
 
@@ -33,8 +33,10 @@ from goldenlake.sources.tables import read_table
 
 # Payloads from this size on are stored once.
 REVISIT_BYTES = 1000
-ARCHIVE_BYTES = 256 << 20
+# Content of one archive, which its writer holds in memory.
+ARCHIVE_BYTES = 128 << 20
 SAMPLE_BYTES = 1 << 20
+SAMPLE_RECORD_BYTES = 1 << 17
 DICTIONARY_BYTES = 1 << 16
 LEVEL = 3
 # The first bytes of a skippable frame that holds a dictionary.
@@ -64,24 +66,32 @@ def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
     return b"WARC/1.1\r\n" + head.encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
-def write_archive(records: Iterable[bytes], out: BinaryIO) -> None:
-    """Write ``records`` to ``out``. Too few records for a dictionary get none."""
-    records, sample, size = iter(records), [], 0
-    for item in records:
-        sample.append(item)
-        size += len(item)
-        if size >= SAMPLE_BYTES:
-            break
+def _dictionary(sample: list[bytes]) -> zstandard.ZstdCompressionDict:
+    """A dictionary trained on ``sample``; where that is too little to train on, its own bytes."""
     try:
-        words = zstandard.train_dictionary(DICTIONARY_BYTES, [s[:1 << 17] for s in sample],
-                                           k=256, d=8)
-        out.write(struct.pack("<II", DICTIONARY_FRAME, len(words)) + words.as_bytes())
+        return zstandard.train_dictionary(DICTIONARY_BYTES, sample, k=256, d=8)
     except (zstandard.ZstdError, ValueError):
-        words = None
+        return zstandard.ZstdCompressionDict(b"".join(sample)[:DICTIONARY_BYTES],
+                                             dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+
+
+def write_archive(records: Iterable[bytes], out: BinaryIO) -> None:
+    """Write ``records`` to ``out`` behind a dictionary built from records all over the archive.
+
+    They are held in memory until it is known, lightly compressed. No records make an empty file."""
+    press, unpack = zstandard.ZstdCompressor(level=1), zstandard.ZstdDecompressor()
+    sizes, held = [], []
+    for item in records:
+        sizes.append(min(len(item), SAMPLE_RECORD_BYTES))
+        held.append(press.compress(item))
+    if not held:
+        return
+    step = max(1, round(sum(sizes) / SAMPLE_BYTES))
+    words = _dictionary([unpack.decompress(item)[:SAMPLE_RECORD_BYTES] for item in held[::step]])
+    out.write(struct.pack("<II", DICTIONARY_FRAME, len(words)) + words.as_bytes())
     packer = zstandard.ZstdCompressor(level=LEVEL, dict_data=words, write_checksum=True)
-    for part in (sample, records):
-        for item in part:
-            out.write(packer.compress(item))
+    for item in held:
+        out.write(packer.compress(unpack.decompress(item)))
 
 
 def read_archive(source: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:

@@ -1,7 +1,9 @@
 """URL verdicts, archives and nearest neighbours on small rows that the tests make up."""
 
 import hashlib
+import io
 import math
+import struct
 
 import numpy as np
 
@@ -91,3 +93,22 @@ def test_neighbours_against_brute_force(spark, monkeypatch):
     few = vectors.where("vec_id < 4")
     assert neighbours.nearest_neighbours(few, few).count() == 12
     assert neighbours.nearest_neighbours(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
+def test_every_archive_has_a_dictionary_of_all_its_records():
+    def written(records):
+        out = io.BytesIO()
+        warc.write_archive(iter(records), out)
+        data = out.getvalue()
+        assert struct.unpack("<I", data[:4])[0] == warc.DICTIONARY_FRAME
+        blocks = [block for _, block in warc.read_archive(io.BytesIO(data))]
+        assert all(block in item for block, item in zip(blocks, records)) and len(blocks) == len(records)
+        return len(data) - struct.unpack("<I", data[4:8])[0]
+
+    rng = np.random.default_rng(2)
+    early, late = (rng.integers(33, 126, 3000, np.uint8).tobytes() for _ in range(2))
+    pages = [warc.record(i, "u", b"%d " % i + (early if i < 800 else late), None, "now") for i in range(1600)]
+    # Text that only later records share is in the dictionary too: each takes far less than itself.
+    assert written(pages) < 1600 * 600
+    assert written(pages[:1]) < 600
+    assert written([warc.record(1, None, b"", None, "now")]) > 0
