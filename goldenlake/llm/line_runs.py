@@ -109,14 +109,14 @@ def _joined(runs: DataFrame) -> DataFrame:
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          min_words: int = MIN_WORDS) -> DataFrame:
-    """``docs`` without later copies of repeated line runs in ``text_col``, and with
-    ``removed``, the runs taken out (first_line, last_line; null if none).
+                          min_words: int = MIN_WORDS, report: str = "removed") -> DataFrame:
+    """``docs`` without later copies of repeated line runs in ``text_col``, and with a column
+    ``report``, the runs taken out (first_line, last_line; null if none).
 
-    Other columns stay as they are, whatever their names; an existing column ``removed`` is
+    Other columns stay as they are, whatever their names; an existing column ``report`` is
     replaced. Documents with a null id or text, and an empty table, come back unchanged; a
     document that only repeats others keeps an empty text."""
-    names = [c for c in docs.columns if c != "removed"]
+    names = [c for c in docs.columns if c != report]
     docs = docs.select(F.struct(*names).alias("row"), F.col(id_col).alias("doc"),
                        F.col(text_col).alias("text"))
     runs = repeated_runs(docs.where(F.col("doc").isNotNull()).select("doc", "text"), min_words)
@@ -129,7 +129,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
         lambda _, i: ~F.exists("removed", lambda r: i.between(r.first_line, r.last_line))), "\n")
     text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(kept)
     return out.select(*[text.alias(c) if c == text_col else F.col("row").getField(c).alias(c)
-                        for c in names], "removed")
+                        for c in names], F.col("removed").alias(report))
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
