@@ -24,8 +24,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without later copies of repeated passages. One that held nothing else goes."""
-    cleaned = line_runs.remove_repeated_lines(docs)
-    emptied = F.col("removed").isNotNull() & (F.trim("text") == "")
+    report = "_".join(["removed", *docs.columns])  # the name of no column
+    cleaned = line_runs.remove_repeated_lines(docs, report=report)
+    emptied = F.col(report).isNotNull() & (F.trim("text") == "")
     return cleaned.where(~emptied).select(*docs.columns)
 
 
