@@ -5,17 +5,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from goldenlake.functions.numeric import exact_mean_double
 from goldenlake.functions.text import NORMALIZED_SQL, normalize
-from goldenlake.functions.time import ntz_literal, to_seconds
+from goldenlake.functions.time import microseconds, ntz_literal, to_seconds
 from goldenlake.operators import analytics as A
 from goldenlake.operators.approx import approx_quantiles
 from goldenlake.operators.episodes import episodes, longest_gaps
+from goldenlake.operators.fitting import robust_lines
 from goldenlake.operators.quantiles import exact_quantiles
-from goldenlake.session import new_run_dir
+from goldenlake.session import new_run_dir, stored
 from goldenlake.sources.tables import read_table
 
 VALUE = "glucosevaluemgdl"
@@ -301,6 +302,39 @@ def glucose_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         *hour, "days", "readings", *shares)
 
 
+def forecast_glucose(readings: DataFrame, split: str) -> DataFrame:
+    """patientid, timeof, glucose, forecast and actual of the ``readings`` (one per patient and time,
+    with a value) from ``split`` on. ``forecast`` is the value expected half an hour later, and
+    ``actual`` the first one that was read 30 to 40 minutes later.
+
+    Sensors are noisy, so what counts is how far a reading lies from the patient's averages over the
+    minutes and hours before. How much each difference tells about the next half hour is learnt from all
+    patients' readings before ``split``; without any, no change is expected."""
+    minute = 60_000_000
+    by_time = Window.partitionBy("patientid").orderBy("_at")
+    value, start = F.col(VALUE).cast("double"), ntz_literal(split)
+    spans = {f"from_{minutes}": minutes for minutes in (10, 20, 40, 90, 240)}
+    known = stored(readings.withColumn("_at", microseconds("timeof")).select(
+        "patientid", "timeof", F.col(VALUE).alias("glucose"), value.alias("level"),
+        *[(value - F.avg(value).over(by_time.rangeBetween(-minutes * minute, Window.currentRow))).alias(name)
+          for name, minutes in spans.items()],
+        F.first(F.struct("timeof", VALUE)).over(by_time.rangeBetween(30 * minute, 40 * minute - 1)).alias("later")),
+        "glucose-history")
+    learnt = known.where(F.col("later.timeof") < start).select(
+        F.lit(1).alias("all"), "level", *spans, (F.col("later")[VALUE] - F.col("glucose")).alias("change"))
+    fit = robust_lines(learnt, "all", ["level", *spans], "change").first()
+    weights = fit["weights"] if fit else [0.0] * (len(spans) + 2)
+    change = sum((F.col(name) * weight for name, weight in zip(["level", *spans], weights[1:])), F.lit(weights[0]))
+    return known.where(F.col("timeof") >= start).select(
+        "patientid", "timeof", "glucose", (F.col("level") + change).alias("forecast"),
+        F.col("later")[VALUE].alias("actual"))
+
+
+def glucose_forecast(spark: SparkSession, tables_dir: str, split: str = "2024-02-15 00:00:00") -> DataFrame:
+    """Each patient's glucose half an hour ahead, so that lows and highs can be warned of early."""
+    return forecast_glucose(_measured(spark, tables_dir), split)
+
+
 def glucose_median_approx(spark: SparkSession, tables_dir: str,
                           accuracy: int = 10000) -> DataFrame:
     """Approximate median glucose per patient (an actual reading value)."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from goldenlake.operators.golden import ZONE_RULES, crosswalk, lineage_log, merge_report
 from goldenlake.operators.quality import integrity_counts, used_keys
 from goldenlake.plans import trips as T
-from goldenlake.plans.zones import (GOLDEN_ZONES_SQL, ZONE_ID_CROSSWALK_SQL,
+from goldenlake.plans.zones import (GOLDEN_ZONES_SQL, ZONE_ID_CROSSWALK_SQL, golden_ids,
                                     golden_zones)
 from goldenlake.session import new_run_dir, stored
 from goldenlake.sources import csv as csv_io
@@ -25,6 +25,9 @@ from goldenlake.sources.tables import read_table
 
 BRONZE_TRIPS = "bronze/yellow_tripdata"
 BRONZE_ZONES = "bronze/taxi_zones"
+# The golden zone id of every zone id, as the silver and reject tables were made with.
+SILVER_ZONE_IDS = "silver/zone_ids"
+ZONE_CHANGES = ("released", "rekeyed", "rejected_changed", "unchanged")
 # Default commit times of the three trip versions written by the jobs below.
 VERSION_TIMES = ("2024-03-01 00:00:00", "2024-03-02 00:00:00", "2024-03-03 00:00:00")
 LOAD_TIME = "2024-03-04 00:00:00"
@@ -171,6 +174,60 @@ def trips_incremental_load(spark: SparkSession, tables_dir: str,
     return load_waiting_trips(spark, tables_dir, root)
 
 
+def sync_trips_with_zones(spark: SparkSession, tables_dir: str, records: DataFrame, lake_root: str,
+                          snapshot_ts: str = LOAD_TIME) -> DataFrame:
+    """Bring the silver and the reject table up to date with the zone master's ``records`` (see
+    ``zone_records``), and count the trips by ``change``:
+
+    - released: rejected before, in silver now
+    - rekeyed: in silver before and now, with another zone id
+    - rejected_changed: rejected before and now, with another zone id or other failed rules
+    - unchanged: all others, also when the tables are made by this run
+
+    The lake keeps the golden id of every zone id beside both tables, so what changed is known from a
+    small table and no trips are compared. All three are committed at once; if no zone id changed,
+    nothing is written. Zone records are expected to be added or replaced, but not to vanish."""
+    targets = [f"{lake_root}/{table}" for table in (T.SILVER_CLEANED, T.SILVER_REJECTED, SILVER_ZONE_IDS)]
+    versions = [lake.current_version(spark, path) for path in targets]
+    begins = versions[2] is None
+    if begins and (versions[:2] != [None, None] or any(lake.is_plain_table(spark, p) for p in targets[:2])):
+        raise lake.TableExistsError(f"it isn't known with which zones {targets[0]} was made")
+    now = stored(golden_ids(records), "zone-ids")
+    before = now if begins else lake.read_latest(spark, targets[2])
+    ids = stored(before.withColumnRenamed("golden_id", "before").join(
+        now.withColumnRenamed("golden_id", "now"), "source_id", "full"), "zone-id-changes")
+
+    trips = T.flag_own_values(read_table(spark, tables_dir, "trips"), T.known_vendors(spark, tables_dir))
+    for role, column in (("pickup", "PULocationID"), ("dropoff", "DOLocationID")):
+        trips = trips.join(ids.select(F.col("source_id").alias(f"{role}_id"), F.col("before").alias(f"{role}_before"),
+                                      F.col("now").alias(f"{role}_now")), F.col(column) == F.col(f"{role}_id"), "left")
+    if begins or not ids.where(~F.col("before").eqNullSafe(F.col("now"))).isEmpty():
+        checked = T.split_clean_rejected(trips.withColumns({
+            "PULocationID": F.coalesce("pickup_now", "PULocationID"), "pickup_zone_ok": F.col("pickup_now").isNotNull(),
+            "DOLocationID": F.coalesce("dropoff_now", "DOLocationID"), "dropoff_zone_ok": F.col("dropoff_now").isNotNull()}))
+        lake.commit(spark, [lake.stage_version(rows, path, snapshot_ts, create=begins)
+                            for rows, path in zip([*checked, now], targets)], lake_root)
+
+    own = F.col("vendor_ok") & F.col("pickup_time_ok") & F.col("time_order_ok") & F.col("fare_ok")
+    was, is_now = (own & F.col(f"pickup_{time}").isNotNull() & F.col(f"dropoff_{time}").isNotNull()
+                   for time in ("before", "now"))
+
+    def moved(role: str, column: str):
+        """Whether the trip's id changed. One that becomes known may keep its id."""
+        return ~F.coalesce(f"{role}_before", column).eqNullSafe(F.coalesce(f"{role}_now", column))
+
+    def known_anew(role: str):
+        return F.col(f"{role}_before").isNull() != F.col(f"{role}_now").isNull()
+
+    other_id = moved("pickup", "PULocationID") | moved("dropoff", "DOLocationID")
+    change = (F.when(~was & is_now, "released").when(was & is_now & other_id, "rekeyed")
+              .when(~was & ~is_now & (other_id | known_anew("pickup") | known_anew("dropoff")), "rejected_changed")
+              .otherwise("unchanged"))
+    counts = trips.groupBy(change.alias("change")).agg(F.count(F.lit(1)).alias("trips"))
+    return spark.createDataFrame([(name,) for name in ZONE_CHANGES], "change string").join(
+        counts, "change", "left").select("change", F.coalesce("trips", F.lit(0)).alias("trips"))
+
+
 def version_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The rows that occur more often in one of two tables than in the other: their columns,
     ``change`` ("added" if ``after`` has more, else "removed") and ``copies``, the difference.

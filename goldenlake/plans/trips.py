@@ -197,7 +197,7 @@ def reference_code_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
         .orderBy("column_name", F.asc_nulls_last("code"))
 
 
-def _vendor_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def known_vendors(spark: SparkSession, tables_dir: str) -> DataFrame:
     codes = read_table(spark, tables_dir, "trip_codes")
     return codes.where(F.col("code_type") == "vendor").select("code")
 
@@ -205,9 +205,14 @@ def _vendor_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def flag_trips(trips: DataFrame, vendor_codes: DataFrame, pickup_ids: DataFrame,
                dropoff_ids: DataFrame, key: str) -> DataFrame:
     """Add the six rule flags to every trip row; undecidable rules are false."""
-    out = Q.flag_membership(trips, "VendorID", vendor_codes, "code", "vendor_ok")
-    out = Q.flag_membership(out, "PULocationID", pickup_ids, key, "pickup_zone_ok")
+    out = Q.flag_membership(trips, "PULocationID", pickup_ids, key, "pickup_zone_ok")
     out = Q.flag_membership(out, "DOLocationID", dropoff_ids, key, "dropoff_zone_ok")
+    return flag_own_values(out, vendor_codes)
+
+
+def flag_own_values(trips: DataFrame, vendor_codes: DataFrame) -> DataFrame:
+    """Add the flags of the four rules that don't depend on the zone master."""
+    out = Q.flag_membership(trips, "VendorID", vendor_codes, "code", "vendor_ok")
     pickup, dropoff = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
     return out.withColumns({
         "pickup_time_ok": pickup.isNotNull(),
@@ -219,7 +224,7 @@ def flag_trips(trips: DataFrame, vendor_codes: DataFrame, pickup_ids: DataFrame,
 def trip_rule_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every trip row with its six rule flags (zone rules against all zone_lookup ids)."""
     zone_ids = read_table(spark, tables_dir, "zone_lookup").select("LocationID")
-    flagged = flag_trips(_trips(spark, tables_dir), _vendor_codes(spark, tables_dir),
+    flagged = flag_trips(_trips(spark, tables_dir), known_vendors(spark, tables_dir),
                          zone_ids, zone_ids, "LocationID")
     return flagged.select(*TRIP_COLUMNS, *RULE_FLAGS.values())
 
@@ -267,7 +272,7 @@ def flagged_rekeyed_trips(spark: SparkSession, tables_dir: str,
     golden_ids = stored(golden.select("LocationID").distinct(), "golden-ids")
     trips = _trips(spark, tables_dir) if trips is None else trips
     return flag_trips(rekeyed_trips(trips, walk),
-                      _vendor_codes(spark, tables_dir), golden_ids, golden_ids, "LocationID")
+                      known_vendors(spark, tables_dir), golden_ids, golden_ids, "LocationID")
 
 
 def split_clean_rejected(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:

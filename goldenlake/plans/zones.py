@@ -223,6 +223,12 @@ def golden_zones(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataF
     return keyed, G.golden_records(keyed, G.ZONE_RULES)
 
 
+def golden_ids(records: DataFrame) -> DataFrame:
+    """source_id and golden_id of every zone id in ``records``, as ``zone_records`` gives them."""
+    keyed = M.assign_match_keys(records, list(MATCH_FIELDS))
+    return G.crosswalk(keyed, G.golden_records(keyed, G.ZONE_RULES), "LocationID")
+
+
 def _golden_output(golden: DataFrame, fields: list[str], with_count: bool) -> DataFrame:
     cols = [F.col("golden_key").alias("match_key")]
     if with_count:

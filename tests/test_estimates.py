@@ -1,5 +1,6 @@
 """Expected fares and demand, held against later trips and rows made up for the test."""
 
+import bisect
 import datetime as dt
 import statistics
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from goldenlake.operators.fitting import robust_lines
+from goldenlake.plans import glucose as G
 from goldenlake.plans import trips as T
 
 
@@ -52,3 +54,34 @@ def test_without_earlier_trips(spark, data_root):
     tables_dir = f"{data_root}/sf0.001"
     assert {r.expected_fare for r in T.trip_fare_audit(spark, tables_dir, "1990-01-01 00:00:00").collect()} == {0.0}
     assert {r.forecast for r in T.zone_demand_forecast(spark, tables_dir, "1990-01-01").collect()} == {0.0}
+
+
+def test_glucose_forecast_beats_no_change(spark, data_root):
+    tables_dir = f"{data_root}/sf0.01"
+    found = G.glucose_forecast(spark, tables_dir).collect()
+    readings = {(r.patientid, r.timeof): r.glucosevaluemgdl for r in G.cgm_readings_dedup(spark, tables_dir).where(
+        "glucosevaluemgdl IS NOT NULL").collect()}
+    split = dt.datetime(2024, 2, 15)
+    assert {(r.patientid, r.timeof): r.glucose for r in found} == {k: v for k, v in readings.items() if k[1] >= split}
+    times = {}
+    for patient, time in sorted(readings):
+        times.setdefault(patient, []).append(time)
+    for r in found:
+        own = times[r.patientid]
+        at = bisect.bisect_left(own, r.timeof + dt.timedelta(minutes=30))
+        later = at < len(own) and own[at] < r.timeof + dt.timedelta(minutes=40)
+        assert r.actual == (readings[r.patientid, own[at]] if later else None) and r.forecast is not None
+    known = [r for r in found if r.actual is not None]
+    off = sum(abs(r.forecast - float(r.actual)) for r in known)
+    assert len(known) >= 300 and off <= 0.88 * sum(abs(float(r.glucose - r.actual)) for r in known)
+
+
+def test_later_glucose_changes_no_earlier_forecast(spark, data_root):
+    readings = G.cgm_readings_dedup(spark, f"{data_root}/sf0.01").where("glucosevaluemgdl IS NOT NULL")
+    split, cut = "2024-02-15 00:00:00", "timeof < timestamp_ntz'2024-02-20'"
+    whole = {(r.patientid, r.timeof): r.forecast for r in G.forecast_glucose(readings, split).where(cut).collect()}
+    part = {(r.patientid, r.timeof): r.forecast for r in G.forecast_glucose(readings.where(cut), split).collect()}
+    assert whole == pytest.approx(part) and whole
+    # Nothing is known before the first reading, so no change is expected.
+    assert all(r.forecast == float(r.glucose) for r in G.forecast_glucose(readings, "1990-01-01 00:00:00").collect())
+    assert G.forecast_glucose(readings.limit(0), split).isEmpty()
