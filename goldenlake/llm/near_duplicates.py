@@ -315,8 +315,12 @@ def _remaining_links(entries: DataFrame, compared: DataFrame, texts: DataFrame,
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
+    # Pairs of blocks are few bytes but much work, so they are dealt out evenly, by their names. A
+    # partition count that is given stays as it is, where small partitions would be merged.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     between = (centre_pairs.unionByName(own).join(left, "a").join(right, "b")
-               .where(room & ~one_class & ~twice).select("docs_a", "docs_b")
+               .where(room & ~one_class & ~twice)
+               .repartition(tasks, "a", "b", "block_a", "block_b").select("docs_a", "docs_b")
                .mapInArrow(links, "a long, b long"))
     return centre_pairs.where(F.col("similarity") >= similarity).select("a", "b").unionByName(
         stored(between, "block-links"))
