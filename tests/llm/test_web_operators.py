@@ -6,8 +6,10 @@ import math
 import struct
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from goldenlake.llm import neighbours, url_filter, warc
+from goldenlake.session import stored
 
 
 def test_url_verdicts(spark):
@@ -31,6 +33,16 @@ def test_url_verdicts(spark):
     assert url_filter.judge_urls(pages.limit(0)).count() == 0
 
 
+def test_characters_of_urls_are_never_broadcast(spark):
+    # Few bytes on disk, but a row for each of its characters in the join with the models.
+    urls = stored(spark.range(3000).select(
+        F.col("id").alias("number"), F.concat(F.lit("http://a.com/" + "q" * 900), "id").alias("url")), "urls")
+    models = stored(url_filter.language_models(urls.limit(20).select("url", F.lit(True).alias("accept"))), "models")
+    scores = url_filter._scores(urls, models)
+    assert scores.count() == 3000
+    assert "Broadcast" not in scores._jdf.queryExecution().toString()
+
+
 def test_urls_are_told_apart_by_long_strings_and_any_script(spark):
     # All three-letter sequences of the first two words on either side are the same.
     words = {"allow": ("kaxxlo", "mixxne", "книга"), "block": ("kaxxne", "mixxlo", "слоты")}
