@@ -4,9 +4,11 @@ import difflib
 import itertools
 
 import duckdb
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from goldenlake.functions import similarity
 from goldenlake.functions.similarity import gestalt_ratio
 from goldenlake.operators import matching
 from goldenlake.operators.matching import fuzzy_candidates, fuzzy_matches
@@ -158,4 +160,34 @@ def test_blocks_lose_no_fuzzy_match(spark, data_root, monkeypatch):
     names = zones.fuzzy_names(spark, f"{data_root}/sf0.001")
     whole = sorted(map(tuple, fuzzy_matches(names).collect()))
     monkeypatch.setattr(matching, "PAIR_ROWS", 3)
+    monkeypatch.setattr(matching, "BLOCK_NAMES", 3)
     assert sorted(map(tuple, fuzzy_matches(names).collect())) == whole and whole
+
+
+@pytest.mark.parametrize("candidates", [matching.fuzzy_candidates])
+def test_names_of_the_same_syllables_are_no_candidates(spark, candidates):
+    syllables = ["ash", "bel", "cor", "dun", "elm", "fen", "gal", "har", "kes", "mar"]
+    names = ["".join(s) + " Gardens West" for s in itertools.product(syllables, repeat=3)] + ["x" * 70, "x" * 71]
+    df = spark.createDataFrame([(n, i) for i, n in enumerate(names)], "name string, ord int")
+    want = set(brute_force_pairs(names))
+    found = [(r.left, r.right) for r in candidates(df, 0.85).collect()]
+    assert len(found) == len(set(found)) < 1.2 * len(want)
+    assert len(want & set(found)) >= (1 if candidates is matching.fuzzy_candidates else 0.95) * len(want)
+
+
+def test_common_lengths_equal_a_plain_table():
+    rng = np.random.default_rng(5)
+    pairs = [tuple("".join(rng.choice(list("abc\0é𝄞"), rng.integers(1, 65))) for _ in range(2)) for _ in range(200)]
+
+    def plain(a, b):
+        row = [0] * (len(b) + 1)
+        for x in a:
+            above = row[:]
+            for j, y in enumerate(b):
+                row[j + 1] = above[j] + 1 if x == y else max(above[j + 1], row[j])
+        return row[-1]
+
+    left, right = ([p[side] for p in pairs] for side in (0, 1))
+    prepared = similarity.character_masks(similarity.characters(left, 64), similarity.characters(right, 64))
+    found = similarity.common_lengths(*prepared, np.arange(200), np.arange(200))
+    assert found.tolist() == [plain(a, b) for a, b in pairs]
