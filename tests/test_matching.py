@@ -164,7 +164,7 @@ def test_blocks_lose_no_fuzzy_match(spark, data_root, monkeypatch):
     assert sorted(map(tuple, fuzzy_matches(names).collect())) == whole and whole
 
 
-@pytest.mark.parametrize("candidates", [matching.fuzzy_candidates])
+@pytest.mark.parametrize("candidates", [matching.fuzzy_candidates, matching.hashed_candidates])
 def test_names_of_the_same_syllables_are_no_candidates(spark, candidates):
     syllables = ["ash", "bel", "cor", "dun", "elm", "fen", "gal", "har", "kes", "mar"]
     names = ["".join(s) + " Gardens West" for s in itertools.product(syllables, repeat=3)] + ["x" * 70, "x" * 71]
